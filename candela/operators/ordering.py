@@ -1,0 +1,31 @@
+"""Dense positions 1..N for a total order, computed without a single-task window."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from candela.session import checkpoint_root
+
+
+def dense_positions(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Number the rows of `df` 1..N along `order`, which must be a total order.
+
+    The rows are range-partitioned on the order, numbered within each
+    partition, and shifted by the row counts of the earlier partitions (one
+    small row per partition). The range-partitioned table is checkpointed so
+    both uses see the same partitions.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(f"_k{i}") for i in range(len(order))]
+    keyed = df.select("*", *[c.alias(f"_k{i}") for i, c in enumerate(order)])
+    ranged = keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    return out.drop("_pid", "_local", "_offset", *[f"_k{i}" for i in range(len(order))])
