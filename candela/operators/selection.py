@@ -75,7 +75,7 @@ def select_universe(feed: DataFrame, universe: DataFrame, watchlist: str | None
     if watchlist is not None:
         requested = requested.where(F.col("watchlist") == F.lit(watchlist))
     requested = requested.where(F.col("ticker").isNotNull()).select("ticker").distinct()
-    return join_small(feed, requested, "ticker", "left_semi")
+    return join_small(feed, requested, "ticker", "left_semi").select(*feed.columns)
 
 
 def lookback_period(df: DataFrame, as_of=DEFAULT_AS_OF, period: str = DEFAULT_PERIOD) -> DataFrame:
