@@ -195,13 +195,18 @@ def return_correlation(enriched: DataFrame, tickers: DataFrame | None = None) ->
         F.when((F.col("n") >= 2) & (F.col("s") > 0), F.lit(1.0)).alias("correlation"),
     )
     # Pairs never sharing a date still get a row with a NULL correlation: the
-    # k x k grid of the (watchlist-sized) ticker list is laid out by index
-    # with an equi-join, then the computed pairs are attached to it.
-    indexed = own.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("i"))
+    # k x k grid of the ticker list is laid out by index with an equi-join and
+    # the computed pairs are attached to it. With a watchlist the index is
+    # built from that small table, so the returns are not evaluated twice.
+    names = own.select("ticker") if tickers is None else tickers.select("ticker").distinct()
+    indexed = names.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("i"))
     k = indexed.count()
     if k == 0:
         return diagonal
     grid = indexed.select(F.col("ticker").alias("ticker_a"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i"))
     grid = grid.join(indexed.select(F.col("ticker").alias("ticker_b"), "i"), "i").drop("i")
+    present = own.select("ticker")
+    grid = grid.join(present.withColumnRenamed("ticker", "ticker_a"), "ticker_a", "left_semi")
+    grid = grid.join(present.withColumnRenamed("ticker", "ticker_b"), "ticker_b", "left_semi")
     found = off.unionByName(mirrored).unionByName(diagonal)
-    return grid.join(found, ["ticker_a", "ticker_b"], "left")
+    return grid.join(found, ["ticker_a", "ticker_b"], "left").select("ticker_a", "ticker_b", "correlation")

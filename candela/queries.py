@@ -277,14 +277,26 @@ def _watchlist(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return audits.requested_tickers(tables.universe(spark, data_dir), name)
 
 
+def _watchlist_enriched(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Indicators of one watchlist's tickers only.
+
+    Each ticker's indicators depend on its own rows alone, so filtering the
+    feed first is exact and keeps the other tickers out of every shuffle.
+    """
+    feed = selection.select_universe(_feed(spark, data_dir), tables.universe(spark, data_dir), name)
+    return indicators.add_indicators(quality.clean(feed))
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-return correlation of every pair of core tickers."""
-    return reports.return_correlation(_enriched(spark, data_dir), _watchlist(spark, data_dir, REPORT_WATCHLIST))
+    enriched = _watchlist_enriched(spark, data_dir, REPORT_WATCHLIST)
+    return reports.return_correlation(enriched, _watchlist(spark, data_dir, REPORT_WATCHLIST))
 
 
 def returns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date x label daily-return cells of the core tickers."""
-    return reports.returns_pivot(_enriched(spark, data_dir), _watchlist(spark, data_dir, REPORT_WATCHLIST))
+    enriched = _watchlist_enriched(spark, data_dir, REPORT_WATCHLIST)
+    return reports.returns_pivot(enriched, _watchlist(spark, data_dir, REPORT_WATCHLIST))
 
 
 def rebase_100(spark: SparkSession, data_dir: str) -> DataFrame:

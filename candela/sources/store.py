@@ -23,10 +23,13 @@ def publish_dataset(df: DataFrame, path: str, mode: str = "overwrite", dynamic:
     `mode="overwrite"` replaces the dataset; with `dynamic=True` only the
     tickers present in `df` are replaced and the other folders stay.
     `mode="append"` adds files and removes none, so publishing twice doubles
-    every row. Rows are sorted by date within each ticker's files.
+    every row. Each ticker's rows go to one task, so a folder gets one file
+    (Spark drops this shuffle when the rows are already partitioned by
+    ticker, as after the indicator windows), sorted by date.
     """
     writer = (
-        df.sortWithinPartitions("ticker", F.col("Date").asc_nulls_last())
+        df.repartition("ticker")
+        .sortWithinPartitions("ticker", F.col("Date").asc_nulls_last())
         .write.mode(mode)
         .partitionBy("ticker")
         .option("compression", "snappy")
