@@ -160,6 +160,20 @@ def returns_pivot(enriched: DataFrame, tickers: DataFrame | None = None) -> Data
     return rets.groupBy("Date", "label").agg(F.avg("daily_return").alias("daily_return"))
 
 
+def returns_matrix(enriched: DataFrame, labels: list[str], tickers: DataFrame | None = None) -> DataFrame:
+    """The same cells as `returns_pivot`, pivoted to one column per label, one row per date.
+
+    `labels` names the columns (pivoting needs them up front, so no extra
+    pass discovers them); dates with no value for any of them are dropped.
+    """
+    cells = returns_pivot(enriched, tickers)
+    wide = cells.groupBy("Date").pivot("label", labels).agg(F.first("daily_return"))
+    present = F.lit(False)
+    for name in labels:
+        present = present | F.col(f"`{name}`").isNotNull()
+    return wide.where(present)
+
+
 def return_correlation(enriched: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of daily returns for every ordered ticker pair, diagonal included.
 

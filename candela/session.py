@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,10 +35,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "candela", master: str | None = None) -> SparkSession:
-    """A session configured for these jobs: UTC, adaptive execution, no UI."""
+    """A session configured for these jobs: UTC, adaptive execution, no UI.
+
+    `master` is only needed outside spark-submit, e.g. "local[8]" on one machine.
+    """
     builder = SparkSession.builder.appName(app_name)
-    if master or not os.environ.get("SPARK_MASTER"):
-        builder = builder.master(master or "local[*]")
+    if master:
+        builder = builder.master(master)
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -27,14 +27,18 @@ def _strip_cr(line: Column) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """Fields of a CSV line; a quoted field loses its quotes and "" inside stands for "."""
-    parts = F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Fields of a CSV line; a quoted field loses its quotes and "" inside stands for ".
+
+    Most lines have no quote at all and take a plain split on commas; only
+    lines with a quote pay for the quote-aware split and the unquoting.
+    """
 
     def unquote(x: Column) -> Column:
         inner = x.substr(F.lit(2), F.length(x) - F.lit(2))
         return F.when(x.rlike('^".*"$') & (F.length(x) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(parts, unquote)
+    quoted = F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), unquote)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
 def split_landed_csv(lines: DataFrame) -> DataFrame:

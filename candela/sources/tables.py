@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.schema import TABLE_SCHEMAS
+from candela.schema import QUOTE_FEED, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,3 +39,16 @@ def universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_download(spark: SparkSession, data_dir: str) -> DataFrame:
     # One struct column per ticker; the set of columns varies, so it is read as stored.
     return read_table(spark, data_dir, "wide_download")
+
+
+def read_landed_files(spark: SparkSession, paths: str | list[str], file_format: str = "parquet") -> DataFrame:
+    """Read vendor bar files as they landed (parquet or json) into raw bar rows.
+
+    All files of one format are read in one scan with the feed's declared
+    schema, matching fields by name; text fields stay text until typing and
+    fields absent from a file read as NULL. CSV files, whose field order
+    varies per file, go through `candela.sources.landed_csv` instead.
+    """
+    if file_format not in ("parquet", "json"):
+        raise ValueError(f"unsupported landed file format {file_format!r}; parse CSV lines with landed_csv")
+    return spark.read.schema(QUOTE_FEED).format(file_format).load(paths)

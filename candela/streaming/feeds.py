@@ -78,10 +78,11 @@ def _overwrite_sink(path: str):
 def streaming_coverage(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Running per-ticker delivery counts, kept in Spark's state store.
 
-    Two stateful aggregations run in one query plan family: per (ticker,
-    delivery) counts and per (ticker, Date) presence. Their complete results
-    are rewritten after each batch, so the folders always hold the latest
-    state and a replayed batch rewrites the same rows.
+    Two checkpointed streaming aggregations run over the same files: counts
+    per (ticker, delivery) and presence per (ticker, Date), which give the
+    distinct deliveries and bars without keeping sets per ticker. Their
+    complete results are rewritten after each batch, so the folders always
+    hold the latest state and a replayed batch rewrites the same rows.
     """
     rows = stream.where(F.col("ticker").isNotNull())
     pairs = rows.groupBy("ticker", "delivery_id").agg(

@@ -152,3 +152,18 @@ def test_store_merge_is_idempotent_and_equals_build(spark):
         refresh.merge_into_store(spark, refresh.landed_after(landed, "2026-10-01 00:00:00"), path)
         got = sorted((r.ticker, r.Date, r.Close) for r in refresh.clean_view(spark, path).collect())
         assert got == [("A", d(0), 10.0), ("A", d(1), 12.0), ("B", d(0), 11.0)]
+
+
+def test_landed_files_read_by_name_with_declared_schema(spark):
+    from candela.sources import tables
+
+    base = fresh_dir()
+    rows = _raw(spark, [(1, 1, d(0), "1.5", 2.0, 1.0, 1.5, "10", "A", None, None)])
+    rows.drop("vendor_payload").select("ticker", "Close", "seq", "Date", "Open", "Volume").write.json(f"{base}/json")
+    rows.write.parquet(f"{base}/parquet")
+    got_json = tables.read_landed_files(spark, f"{base}/json", "json").collect()
+    got_parquet = tables.read_landed_files(spark, [f"{base}/parquet"], "parquet").collect()
+    assert got_json[0].Close == 1.5 and got_json[0].High is None and got_json[0].Date == d(0)
+    assert got_parquet == rows.collect()
+    with pytest.raises(ValueError):
+        tables.read_landed_files(spark, base, "xml")
