@@ -60,37 +60,30 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     rows_in (non-blank rows with a ticker), duplicates_removed, unfilled_cells
     (price cells still NULL after filling), jumps (close moves over 50%) and
     rows_out. The total row has a NULL ticker.
+
+    One pass: the deduplicating aggregate also counts the copies of each bar,
+    and one window pass over the filled series gives the rest. Filling leaves
+    a price NULL only when its column is NULL in every row of the ticker, so a
+    ticker is either kept whole or purged whole, and the previous filled row
+    is also the previous clean bar.
     """
-    rows = quality.prepare_raw(raw)
-    rows_in = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows_in"))
-    winners = quality.dedup_first(rows.select("seq", *BAR_COLUMNS))
-    filled = quality.fill_prices(winners.select(*BAR_COLUMNS))
-    null_cells = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS), F.lit(0))
+    rows = quality.prepare_raw(raw).select("seq", *BAR_COLUMNS)
+    payload = [c for c in rows.columns if c not in ("ticker", "Date", "seq")]
+    winners = rows.groupBy("ticker", "Date").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.min_by(F.col(c), F.col("seq")).alias(c) for c in payload]
+    )
+    filled = quality.fill_prices(winners)
     complete = F.lit(True)
     for c in PRICE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    flagged = filled.withColumn("_complete", complete).withColumn("_null_cells", null_cells)
-    # Jumps are measured on the purged series, where the previous row is the
-    # previous clean bar.
-    clean_rows = flagged.where(F.col("_complete"))
-    jumps = quality.flag_jumps(clean_rows.select(*BAR_COLUMNS))
-    per_clean = jumps.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("rows_out"), F.count_if(F.col("is_jump")).alias("jumps")
-    )
-    per_filled = flagged.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("_kept"), F.sum("_null_cells").cast("bigint").alias("unfilled_cells")
-    )
-    per_ticker = (
-        rows_in.join(per_filled, "ticker", "left")
-        .join(per_clean, "ticker", "left")
-        .select(
-            "ticker",
-            F.col("rows_in").cast("bigint").alias("rows_in"),
-            (F.col("rows_in") - F.coalesce(F.col("_kept"), F.lit(0))).cast("bigint").alias("duplicates_removed"),
-            F.coalesce(F.col("unfilled_cells"), F.lit(0)).cast("bigint").alias("unfilled_cells"),
-            F.coalesce(F.col("jumps"), F.lit(0)).cast("bigint").alias("jumps"),
-            F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out"),
-        )
+    null_cells = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS), F.lit(0))
+    flagged = quality.flag_jumps(filled).withColumns({"_complete": complete, "_null_cells": null_cells})
+    per_ticker = flagged.groupBy("ticker").agg(
+        F.sum("_copies").cast("bigint").alias("rows_in"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("duplicates_removed"),
+        F.sum("_null_cells").cast("bigint").alias("unfilled_cells"),
+        F.count_if(F.col("_complete") & F.col("is_jump")).cast("bigint").alias("jumps"),
+        F.count_if(F.col("_complete")).cast("bigint").alias("rows_out"),
     )
     counts = ["rows_in", "duplicates_removed", "unfilled_cells", "jumps", "rows_out"]
     return per_ticker.rollup("ticker").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])

@@ -67,10 +67,12 @@ def write_summary_csv(summary: DataFrame, path: str, stamp: str) -> str:
     """Write the per-ticker summary as CSV with a header, stamped with one run time.
 
     Replaces any earlier summary at `path`. `stamp` is ISO-8601 UTC text
-    without an offset; it is an argument so a run and its summary agree.
+    without an offset; it is an argument so a run and its summary agree. The
+    summary is one row per ticker; it is gathered into one file after it is
+    computed (a shuffle, unlike coalesce, keeps the aggregation parallel).
     """
     stamped = summary.withColumn("updated_at", F.lit(stamp))
-    stamped.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    stamped.repartition(1).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
