@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candela import queries
 from candela.operators import selection
 from candela.sources import landed_csv, tables
-from conftest import data_dir
+from helpers import data_dir
 
 # Made-up vendor files for the test, one delivery per file.
 LINES = [

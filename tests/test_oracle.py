@@ -6,7 +6,7 @@ import pytest
 
 from candela import queries
 from candela.queries_sql import oracle_queries
-from conftest import ROUNDED, compare_rows, data_dir, duck
+from helpers import ROUNDED, compare_rows, data_dir, duck
 
 # Queries whose inputs are prepared outside the library are checked elsewhere.
 SKIP = {"load_all", "load_ticker"}

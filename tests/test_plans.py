@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from candela import queries
-from conftest import data_dir
+from helpers import data_dir
 
 
 def plan(df) -> str:
