@@ -165,3 +165,23 @@ def test_adjust_prices(spark):
         (10.0, 12.0, 8.0, 0.0),
         (10.0, 12.0, 8.0, 10.0),
     ]
+
+
+def test_clean_reports_jumps_through_an_observation(spark):
+    from pyspark.sql import Observation
+
+    closes = [100.0, 150.0, 226.0, 100.0]
+    df = raw(spark, [(i + 1, i, "1", 1.0, 1.0, c, "1", "A") for i, c in enumerate(closes)])
+    seen = Observation("cleaning")
+    bars = quality.clean(df, observation=seen)
+    assert bars.count() == 4
+    assert seen.get == {"rows_out": 4, "jumps": 2}
+
+
+def test_union_of_nothing_fails(spark):
+    empty = raw(spark, [(1, 0, "1", 1.0, 1.0, 1.0, "1", "A")]).where("false")
+    lines = spark.createDataFrame([], "delivery_id bigint, line_no int, line string")
+    from candela.sources import landed_csv
+
+    with pytest.raises(ValueError):
+        selection.union_feeds(empty, landed_csv.ingest_landed_csv(lines))

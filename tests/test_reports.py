@@ -108,3 +108,15 @@ def test_wide_to_long_and_fetch(spark):
     rows = out.collect()
     assert [(r.ticker, r.Low, r.Close) for r in rows] == [("ABC.SA", None, 1.5)]
     assert {r.ticker: (r.rows, r.status) for r in coverage.collect()} == {"ABC.SA": (1, "ok"), "MISSING": (0, "missing")}
+
+
+def test_panel_of_unknown_ticker_is_not_found(spark):
+    from candela import queries
+    from helpers import data_dir
+
+    with pytest.raises(FileNotFoundError):
+        queries.indicator_panel(spark, data_dir("sf0.001"), "NOPE.SA")
+    panel = queries.indicator_panel(spark, data_dir("sf0.001"))
+    assert panel.columns == ["Date", "Close", "sma_20", "sma_50", "bb_upper", "bb_lower", "rsi_14", "zone"]
+    zones = {r.zone for r in panel.collect()}
+    assert zones <= {None, "overbought", "oversold"}
