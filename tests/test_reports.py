@@ -120,3 +120,17 @@ def test_panel_of_unknown_ticker_is_not_found(spark):
     assert panel.columns == ["Date", "Close", "sma_20", "sma_50", "bb_upper", "bb_lower", "rsi_14", "zone"]
     zones = {r.zone for r in panel.collect()}
     assert zones <= {None, "overbought", "oversold"}
+
+
+def test_returns_matrix_is_the_pivot_of_the_cells(spark):
+    rows = [
+        (dt.datetime(2024, 1, 1), "AAA.SA", 1.0),
+        (dt.datetime(2024, 1, 1), "BBB.SA", 2.0),
+        (dt.datetime(2024, 1, 2), "AAA.SA", 3.0),
+        (dt.datetime(2024, 1, 3), "AAA.SA", None),
+    ]
+    enriched = spark.createDataFrame(rows, "Date timestamp_ntz, ticker string, daily_return double")
+    cells = {(r.Date.day, r.label): r.daily_return for r in reports.returns_pivot(enriched).collect()}
+    assert cells == {(1, "AAA"): 1.0, (1, "BBB"): 2.0, (2, "AAA"): 3.0}
+    wide_rows = {r.Date.day: (r.AAA, r.BBB) for r in reports.returns_matrix(enriched, ["AAA", "BBB"]).collect()}
+    assert wide_rows == {1: (1.0, 2.0), 2: (3.0, None)}
