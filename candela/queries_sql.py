@@ -484,6 +484,106 @@ SELECT delivery_id, ticker, CASE WHEN complete THEN n ELSE 0 END AS bars,
     CASE WHEN complete THEN last_date END AS last_date, CASE WHEN complete THEN close END AS close
 FROM per"""
 
+# ------------------------------------------------------------------ wide download
+
+WIDE_LONG = """wide_long AS (
+    SELECT Date, ticker, s.Open AS Open, s.High AS High, s.Low AS Low, s.Close AS Close, s.Volume AS Volume
+    FROM (SELECT * FROM wide_download UNPIVOT INCLUDE NULLS (s FOR ticker IN (COLUMNS(* EXCLUDE (Date))))))"""
+
+WIDE_BARS = """wide_bars AS (
+    SELECT Date, ticker AS col,
+        CASE WHEN isnan(Open) THEN NULL ELSE Open END AS Open,
+        CASE WHEN isnan(High) THEN NULL ELSE High END AS High,
+        CASE WHEN isnan(Low) THEN NULL ELSE Low END AS Low,
+        CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close,
+        CASE WHEN isnan(Volume) THEN NULL ELSE Volume END AS Volume
+    FROM wide_long
+    WHERE NOT ((Open IS NULL OR isnan(Open)) AND (High IS NULL OR isnan(High)) AND (Low IS NULL OR isnan(Low))
+               AND (Close IS NULL OR isnan(Close)) AND (Volume IS NULL OR isnan(Volume))))"""
+
+CORE_COLUMNS = """core_cols AS (
+    SELECT DISTINCT ticker, regexp_replace(lower(ticker), '[^a-z0-9]', '_', 'g') AS col
+    FROM universe WHERE watchlist = 'core' AND ticker IS NOT NULL)"""
+
+WIDE_TO_LONG = _with([WIDE_LONG], "SELECT Date, ticker, Open, High, Low, Close, Volume FROM wide_long")
+
+FETCH_WIDE_DOWNLOAD = _with(
+    [WIDE_LONG, WIDE_BARS, CORE_COLUMNS],
+    "SELECT b.Date, b.Open, b.High, b.Low, b.Close, b.Volume, c.ticker FROM wide_bars b JOIN core_cols c ON b.col = c.col",
+)
+
+WIDE_DOWNLOAD_COVERAGE = _with(
+    [
+        WIDE_LONG,
+        WIDE_BARS,
+        CORE_COLUMNS,
+        "present AS (SELECT DISTINCT ticker AS col FROM wide_long)",
+        "counts AS (SELECT col, count(*) AS n FROM wide_bars GROUP BY col)",
+    ],
+    """SELECT c.ticker, COALESCE(n, 0) AS rows,
+        CASE WHEN n > 0 THEN 'ok' WHEN p.col IS NOT NULL THEN 'empty' ELSE 'missing' END AS status
+    FROM core_cols c LEFT JOIN present p ON p.col = c.col LEFT JOIN counts k ON k.col = c.col""",
+)
+
+# ------------------------------------------------------------------ landed CSV lines
+
+CSV_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
+_UNQUOTE = "CASE WHEN x LIKE '\"%\"' AND length(x) >= 2 THEN replace(x[2:-2], '\"\"', '\"') ELSE x END"
+
+
+def _csv_fields(text: str) -> str:
+    # Each field is preceded by a comma once one is put in front of the line.
+    return f"list_transform(regexp_extract_all(',' || {text}, '{CSV_FIELD_RE}', 1), lambda x: {_UNQUOTE})"
+
+
+def _csv_field(name: str) -> str:
+    pos = f"list_position(names, '{name}')"
+    return f"nullif(CASE WHEN {pos} > 0 THEN fields[{pos}] END, '')"
+
+
+# The header line without a leading byte-order mark.
+_HEADER_TEXT = "regexp_replace(htext, '^\ufeff', '')"
+
+_CSV_HAS_ALL = " AND ".join(f"list_contains(names, '{n}')" for n in ["Date", "Open", "High", "Low", "Close", "Volume", "ticker"])
+
+CSV_CLASSIFIED = [
+    "csv_lines AS (SELECT delivery_id, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM landed_csv)",
+    "csv_header AS (SELECT delivery_id, arg_min(text, line_no) AS htext, min(line_no) AS hno FROM csv_lines GROUP BY delivery_id)",
+    f"csv_names AS (SELECT delivery_id, hno, {_csv_fields(_HEADER_TEXT)} AS names FROM csv_header)",
+    """csv_body AS (SELECT l.delivery_id, l.line_no, l.line, l.text, h.names FROM csv_lines l JOIN csv_names h USING (delivery_id)
+        WHERE l.line_no <> h.hno AND l.text <> '')""",
+    f"csv_fields AS (SELECT *, {_csv_fields('text')} AS fields FROM csv_body)",
+    f"csv_dated AS (SELECT *, {_csv_field('Date')} AS date_text FROM csv_fields)",
+    f"""csv_classified AS (SELECT *,
+        CASE WHEN NOT ({_CSV_HAS_ALL}) THEN 'header'
+             WHEN len(fields) <> len(names) THEN 'field_count'
+             WHEN date_text IS NULL OR NOT regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  OR try_strptime(date_text, '%Y-%m-%d') IS NULL THEN 'bad_date' END AS reason
+        FROM csv_dated)""",
+    f"""csv_rows AS (SELECT delivery_id, line_no, CAST(try_strptime(date_text, '%Y-%m-%d') AS TIMESTAMP) AS Date,
+        {_csv_field('Open')} AS Open, {_csv_field('High')} AS High, {_csv_field('Low')} AS Low,
+        {_csv_field('Close')} AS Close, {_csv_field('Volume')} AS Volume, {_csv_field('ticker')} AS ticker
+        FROM csv_classified WHERE reason IS NULL)""",
+]
+
+INGEST_LANDED_CSV = _with(CSV_CLASSIFIED, "SELECT * FROM csv_rows")
+
+CSV_QUARANTINE = _with(CSV_CLASSIFIED, "SELECT delivery_id, line_no, reason, line FROM csv_classified WHERE reason IS NOT NULL")
+
+
+def _csv_number(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{DECIMAL_RE}') THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+UNION_FEEDS = _with(
+    CSV_CLASSIFIED,
+    f"""SELECT delivery_id, seq, CAST(NULL AS INTEGER) AS line_no, Date, Open, High, Low, Close, Volume, ticker, adj_close
+        FROM quote_feed
+    UNION ALL
+    SELECT delivery_id, CAST(NULL AS BIGINT), line_no, Date, Open, {_csv_number('High')}, {_csv_number('Low')},
+        {_csv_number('Close')}, Volume, ticker, CAST(NULL AS DOUBLE) FROM csv_rows""",
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the landed tables."""
@@ -547,4 +647,10 @@ def oracle_queries() -> dict[str, str]:
         "streaming_coverage": STREAMING_COVERAGE,
         "streaming_latest_close": STREAMING_LATEST_CLOSE,
         "replay_deliveries": REPLAY_DELIVERIES,
+        "wide_to_long": WIDE_TO_LONG,
+        "fetch_wide_download": FETCH_WIDE_DOWNLOAD,
+        "wide_download_coverage": WIDE_DOWNLOAD_COVERAGE,
+        "ingest_landed_csv": INGEST_LANDED_CSV,
+        "csv_quarantine": CSV_QUARANTINE,
+        "union_feeds": UNION_FEEDS,
     }
