@@ -1,4 +1,4 @@
-"""Row selection and column contracts on the raw bar feed."""
+"""Row selection and column checks on the raw bar feed."""
 
 from __future__ import annotations
 
