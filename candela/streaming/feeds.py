@@ -40,6 +40,9 @@ def _run(writer, checkpoint: str):
     return query
 
 
+# What the landed history keeps of each feed row: enough to redo cleaning.
+HISTORY_COLUMNS = ["seq", "delivery_id", "Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
+
 TYPED_STREAM_COLUMNS = ["seq", "delivery_id", "Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
 
 
@@ -151,18 +154,26 @@ def refresh_on_arrival(
 ) -> None:
     """Keep the published dataset current as bar files land.
 
-    Each micro-batch (1) stores its rows, with their landing time, under a
-    folder named by the batch id and partitioned by ticker, (2) finds the
-    tickers it touched after the run's filters, and (3) recomputes those
-    tickers over their whole landed history with the newest-delivery rule and
-    replaces their partitions. A replayed batch rewrites the same folders, so
-    no row is applied twice.
+    Each micro-batch (1) stores its rows, with their landing time, in the
+    landed history under ticker and batch-id folders, (2) finds the tickers it
+    touched after the run's filters, and (3) recomputes those tickers over
+    their whole landed history with the newest-delivery rule and replaces
+    their partitions. Reading the history for the touched tickers prunes the
+    other tickers' folders. A replayed batch overwrites only its own batch
+    folders, so no row is applied twice.
     """
     landing = deliveries.select("delivery_id", "landed_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = join_small(batch, landing, "delivery_id", "left")
-        rows.write.mode("overwrite").partitionBy("ticker").parquet(f"{history_path}/batch={batch_id}")
+        rows = join_small(batch.select(*HISTORY_COLUMNS), landing, "delivery_id", "left")
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        (
+            rows.repartition("ticker")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ticker", "batch")
+            .parquet(history_path)
+        )
         touched = (
             daily_input(rows.where(_not_blank()), universe, as_of, period, watchlist)
             .where(F.col("ticker").isNotNull())
@@ -179,9 +190,9 @@ def refresh_on_arrival(
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The landed history written by `refresh_on_arrival`: bar columns, landing time, batch id."""
     schema = T.StructType(
-        [f for f in QUOTE_FEED.fields if f.name != "ticker"]
-        + [T.StructField("landed_at", T.TimestampNTZType()), T.StructField("batch", T.LongType()), T.StructField("ticker", T.StringType())]
+        [QUOTE_FEED[c] for c in HISTORY_COLUMNS if c != "ticker"]
+        + [T.StructField("landed_at", T.TimestampNTZType()), T.StructField("ticker", T.StringType()), T.StructField("batch", T.LongType())]
     )
     return spark.read.schema(schema).parquet(history_path)
-
