@@ -16,8 +16,6 @@ from candela.config import BAR_COLUMNS, JUMP_THRESHOLD, PRICE_COLUMNS
 from candela.functions import running, ticker_window, whole_series
 from candela.operators.selection import adjust_prices, coerce_types, drop_empty_bars, validate_columns
 
-_VALUE_COLUMNS = ["Open", "High", "Low", "Close", "Volume"]
-
 
 def _keep_winner(df: DataFrame, order: list, payload: list[str]) -> DataFrame:
     """One row per (ticker, Date): the one with the greatest `order` struct."""
@@ -43,8 +41,6 @@ def dedup_first(df: DataFrame, order_col: str = "seq") -> DataFrame:
         ]
         kept = df.groupBy("ticker", "Date").agg(*aggs)
         return kept.select("Date", *payload, "ticker")
-    # Without an arrival number the row with the smallest values wins, which
-    # is still deterministic.
     packed = F.struct(*[F.col(c) for c in payload])
     kept = df.groupBy("ticker", "Date").agg(F.min(packed).alias("_w"))
     return kept.select("Date", *[F.col(f"_w.{c}").alias(c) for c in payload], "ticker")
