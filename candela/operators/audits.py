@@ -110,7 +110,9 @@ def conflicting_redeliveries(feed: DataFrame, deliveries: DataFrame) -> DataFram
     typed fields (NULL equals NULL): the number of copies, the close cleaning
     keeps (first arrival) and the close of the newest delivery, and the number
     of distinct non-NULL closes. Agreement is tested by comparing the smallest
-    and largest value tuple, which aggregates map-side.
+    and largest value tuple. It is one scan and one aggregation keyed by bar;
+    the tuple extremes and the newest-delivery pick make it a sort-based
+    aggregate, which still combines copies inside each task before the shuffle.
     """
     rows = feed.where(F.col("ticker").isNotNull() & F.col("Date").isNotNull()).where(~_blank())
     rows = coerce_types(rows.select("seq", "delivery_id", *BAR_COLUMNS))
