@@ -207,20 +207,16 @@ CLEANING_REPORT = _with(
 )
 
 CONFLICTING_REDELIVERIES = f"""
-WITH t AS (
-    SELECT q.seq, q.Date, q.ticker, d.landed_at, {TYPED_VALUES.replace('Open', 'q.Open').replace('High', 'q.High').replace('Low', 'q.Low').replace('Close', 'q.Close').replace('Volume', 'q.Volume').replace('AS q.', 'AS ')}
-    FROM quote_feed q LEFT JOIN deliveries d USING (delivery_id)
-    WHERE q.ticker IS NOT NULL AND q.Date IS NOT NULL
-      AND NOT (q.Open IS NULL AND (q.High IS NULL OR isnan(q.High)) AND (q.Low IS NULL OR isnan(q.Low))
-               AND (q.Close IS NULL OR isnan(q.Close)) AND q.Volume IS NULL)
-),
+WITH r AS (SELECT * FROM quote_feed WHERE ticker IS NOT NULL AND Date IS NOT NULL AND {NOT_BLANK}),
+t AS (SELECT seq, delivery_id, Date, ticker, {TYPED_VALUES} FROM r),
+l AS (SELECT t.*, d.landed_at FROM t LEFT JOIN deliveries d USING (delivery_id)),
 g AS (
     SELECT ticker, Date, count(*) AS copies,
         count(DISTINCT (Open, High, Low, Close, Volume)) AS variants,
         arg_min_null(Close, seq) AS first_close,
         arg_max_null(Close, (landed_at IS NOT NULL, landed_at, seq)) AS newest_close,
         count(DISTINCT Close) AS distinct_closes
-    FROM t GROUP BY ticker, Date
+    FROM l GROUP BY ticker, Date
 )
 SELECT ticker, Date, copies, first_close, newest_close, distinct_closes FROM g WHERE copies >= 2 AND variants > 1"""
 
@@ -465,11 +461,9 @@ FROM r GROUP BY ticker"""
 
 REPLAY_DELIVERIES = f"""
 WITH ord AS (SELECT delivery_id, row_number() OVER (ORDER BY landed_at ASC NULLS FIRST, delivery_id) AS pos FROM deliveries),
-r AS (SELECT q.seq, q.Date, q.ticker, o.pos, q.delivery_id, {TYPED_VALUES.replace('Open', 'q.Open').replace('High', 'q.High').replace('Low', 'q.Low').replace('Close', 'q.Close').replace('Volume', 'q.Volume').replace('AS q.', 'AS ')}
-    FROM quote_feed q JOIN ord o USING (delivery_id)
-    WHERE q.ticker IS NOT NULL AND q.Date IS NOT NULL
-      AND NOT (q.Open IS NULL AND (q.High IS NULL OR isnan(q.High)) AND (q.Low IS NULL OR isnan(q.Low))
-               AND (q.Close IS NULL OR isnan(q.Close)) AND q.Volume IS NULL)),
+raw_rows AS (SELECT * FROM quote_feed WHERE ticker IS NOT NULL AND Date IS NOT NULL AND {NOT_BLANK}),
+typed_rows AS (SELECT seq, delivery_id, Date, ticker, {TYPED_VALUES} FROM raw_rows),
+r AS (SELECT t.*, o.pos FROM typed_rows t JOIN ord o USING (delivery_id)),
 probe AS (SELECT DISTINCT delivery_id, pos, ticker FROM r),
 known AS (
     SELECT p.delivery_id, p.ticker, r.Date, r.Open, r.High, r.Low, r.Close
