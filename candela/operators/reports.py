@@ -8,12 +8,13 @@ per ticker before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.config import ABNORMAL_VOLUME_RATIO, RSI_OVERBOUGHT, RSI_OVERSOLD, SIGNAL_COLUMNS, TRAILING_DAYS
 from candela.functions import drop_suffix, last_valid, running, safe_divide, whole_series
 from candela.operators.joins import join_small
+from candela.session import checkpoint_root
 
 SUMMARY_COLUMNS = [
     "Close",
@@ -174,53 +175,89 @@ def returns_matrix(enriched: DataFrame, labels: list[str], tickers: DataFrame |
     return wide.where(present)
 
 
+def _pair_moments(a: Column, b: Column) -> Column:
+    """Single-pass co-moments of two aligned arrays over the positions where both are set.
+
+    The state (n, mean_a, mean_b, m2_a, m2_b, c_ab) is updated one position at
+    a time with the same recurrences Spark's covariance and deviation
+    aggregates use, so a constant series has exactly zero spread.
+    """
+    zero = F.lit(0.0)
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("n"),
+        zero.alias("ma"),
+        zero.alias("mb"),
+        zero.alias("m2a"),
+        zero.alias("m2b"),
+        zero.alias("cab"),
+    )
+
+    def step(acc: Column, p: Column) -> Column:
+        x, y = p["x"], p["y"]
+        n = acc["n"] + 1
+        da = x - acc["ma"]
+        db = y - acc["mb"]
+        ma = acc["ma"] + da / n
+        mb = acc["mb"] + db / n
+        moved = F.struct(
+            n.alias("n"),
+            ma.alias("ma"),
+            mb.alias("mb"),
+            (acc["m2a"] + da * (x - ma)).alias("m2a"),
+            (acc["m2b"] + db * (y - mb)).alias("m2b"),
+            (acc["cab"] + da * (y - mb)).alias("cab"),
+        )
+        return F.when(x.isNull() | y.isNull(), acc).otherwise(moved)
+
+    pairs = F.arrays_zip(a.alias("x"), b.alias("y"))
+    return F.aggregate(pairs, start, step)
+
+
 def return_correlation(enriched: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of daily returns for every ordered ticker pair, diagonal included.
 
-    Each pair uses only the dates both tickers have (pairwise deletion).
-    NULL with fewer than two shared dates or zero variance on them. The
-    statistics come from Spark's covariance and deviation aggregates, which
-    merge partial results stably. Pairs are formed once per date with a < b
-    and mirrored; the diagonal needs no join. The join fans out to the square
-    of the tickers present on a date, so `tickers` (a watchlist) should bound
-    the set.
+    Each pair uses only the dates both tickers have (pairwise deletion). NULL
+    with fewer than two shared dates or zero variance on them; the diagonal is
+    1 where defined.
+
+    No pairs are formed per date. Each ticker's returns become one array
+    aligned to a shared date index (its length is the number of distinct
+    dates, bounded by the trading calendar), the k x k ticker grid is laid out
+    by index with an equi-join, and each grid row folds its two arrays with
+    the single-pass co-moment recurrences. `tickers` (a watchlist) bounds k;
+    the work is k x k x dates and the output is the k x k grid itself.
     """
     rets = _daily_returns(enriched, tickers)
-    per_cell = rets.groupBy("Date", "ticker").agg(F.avg("daily_return").alias("r"))
-    a = per_cell.select("Date", F.col("ticker").alias("ticker_a"), F.col("r").alias("ra"))
-    b = per_cell.select("Date", F.col("ticker").alias("ticker_b"), F.col("r").alias("rb"))
-    pairs = a.join(b, "Date").where(F.col("ticker_a") < F.col("ticker_b"))
-    stats = pairs.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("ra", "rb").alias("cov"),
-        F.stddev_samp("ra").alias("sa"),
-        F.stddev_samp("rb").alias("sb"),
-    )
-    off = stats.select(
-        "ticker_a",
-        "ticker_b",
-        F.when(F.col("n") >= 2, safe_divide(F.col("cov"), F.col("sa") * F.col("sb"))).alias("correlation"),
+    cells = rets.groupBy("Date", "ticker").agg(F.avg("daily_return").alias("r"))
+    # One row per (date, ticker): written once to the checkpoint folder so
+    # the index sizes below do not recompute the indicators.
+    checkpoint_root(enriched.sparkSession)
+    cells = cells.checkpoint(eager=True)
+
+    # Shared date index over the dates that carry any return.
+    dates = cells.select("Date").distinct()
+    date_index = dates.select("Date", (F.dense_rank().over(Window.orderBy("Date")) - 1).alias("d"))
+    n_dates = date_index.count()
+    names = cells.select("ticker").distinct()
+    ticker_index = names.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("i"))
+    k = ticker_index.count()
+    if k == 0:
+        return enriched.sparkSession.createDataFrame([], "ticker_a string, ticker_b string, correlation double")
+
+    # One dense array per ticker: position d holds the return on date d or NULL.
+    slots = ticker_index.select("ticker", "i", F.explode(F.sequence(F.lit(0), F.lit(n_dates - 1))).alias("d"))
+    filled = slots.join(cells.join(date_index, "Date").select("ticker", "d", "r"), ["ticker", "d"], "left")
+    vectors = filled.groupBy("ticker", "i").agg(F.sort_array(F.collect_list(F.struct("d", "r"))).alias("_e"))
+    vectors = vectors.select("ticker", "i", F.transform("_e", lambda e: e["r"]).alias("v"))
+
+    left = vectors.select(
+        F.col("ticker").alias("ticker_a"), F.col("v").alias("va"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i")
     )
-    mirrored = off.select(F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"), "correlation")
-    own = per_cell.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("r").alias("s"))
-    diagonal = own.select(
-        F.col("ticker").alias("ticker_a"),
-        F.col("ticker").alias("ticker_b"),
-        F.when((F.col("n") >= 2) & (F.col("s") > 0), F.lit(1.0)).alias("correlation"),
+    right = vectors.select(F.col("ticker").alias("ticker_b"), "i", F.col("v").alias("vb"))
+    grid = left.join(right, "i")
+    m = grid.select("ticker_a", "ticker_b", _pair_moments(F.col("va"), F.col("vb")).alias("m"))
+    defined = (F.col("m.n") >= 2) & (F.col("m.m2a") > 0) & (F.col("m.m2b") > 0)
+    value = F.when(F.col("ticker_a") == F.col("ticker_b"), F.lit(1.0)).otherwise(
+        F.col("m.cab") / F.sqrt(F.col("m.m2a") * F.col("m.m2b"))
     )
-    # Pairs never sharing a date still get a row with a NULL correlation: the
-    # k x k grid of the ticker list is laid out by index with an equi-join and
-    # the computed pairs are attached to it. With a watchlist the index is
-    # built from that small table, so the returns are not evaluated twice.
-    names = own.select("ticker") if tickers is None else tickers.select("ticker").distinct()
-    indexed = names.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("i"))
-    k = indexed.count()
-    if k == 0:
-        return diagonal
-    grid = indexed.select(F.col("ticker").alias("ticker_a"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i"))
-    grid = grid.join(indexed.select(F.col("ticker").alias("ticker_b"), "i"), "i").drop("i")
-    present = own.select("ticker")
-    grid = grid.join(present.withColumnRenamed("ticker", "ticker_a"), "ticker_a", "left_semi")
-    grid = grid.join(present.withColumnRenamed("ticker", "ticker_b"), "ticker_b", "left_semi")
-    found = off.unionByName(mirrored).unionByName(diagonal)
-    return grid.join(found, ["ticker_a", "ticker_b"], "left").select("ticker_a", "ticker_b", "correlation")
+    return m.select("ticker_a", "ticker_b", F.when(defined, value).alias("correlation"))
