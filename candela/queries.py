@@ -413,16 +413,22 @@ def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish from deliveries landed by SINCE, then refresh twice with the later ones."""
+    """Publish from deliveries landed by SINCE, then refresh twice with the later ones.
+
+    The refresh goes through a first-arrival store of typed bars built beside
+    the dataset, so it reads only the touched tickers' folders.
+    """
     feed, dels, uni = _feed(spark, data_dir), tables.deliveries(spark, data_dir), tables.universe(spark, data_dir)
-    dataset, summary = scratch_path(spark, "dataset"), scratch_path(spark, "summary")
+    dataset, summary, winners = (scratch_path(spark, n) for n in ("dataset", "summary", "first_arrival_store"))
     landed = refresh.with_landing(feed, dels)
     old = refresh.landed_by(landed, SINCE).drop("landed_at")
+    new = refresh.landed_after(landed, SINCE).drop("landed_at")
     first = daily.run_daily(spark, old, uni, dataset, summary, AS_OF, PERIOD, FEED_WATCHLIST, SUMMARY_STAMP)
     if first.status != "success":
         raise RuntimeError(f"initial publish failed: {first.message}")
+    refresh.build_store(old, winners, rule=refresh.FIRST_ARRIVAL)
     for _ in range(2):
-        refresh.daily_refresh(spark, feed, dels, uni, dataset, SINCE, AS_OF, PERIOD, FEED_WATCHLIST)
+        refresh.refresh_from_store(spark, new, uni, winners, dataset, AS_OF, PERIOD, FEED_WATCHLIST)
     return store.load_all(spark, dataset)
 
 

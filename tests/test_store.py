@@ -167,3 +167,25 @@ def test_landed_files_read_by_name_with_declared_schema(spark):
     assert got_parquet == rows.collect()
     with pytest.raises(ValueError):
         tables.read_landed_files(spark, base, "xml")
+
+
+def test_refresh_through_a_first_arrival_store_equals_batch(spark):
+    base = fresh_dir()
+    old_rows = [(i, 1, d(i // 2), "1", 1.0, 1.0, 10.0 + i, "5", t, None, None) for i, t in enumerate(["A", "B"] * 4)]
+    new_rows = [
+        (100, 2, d(9), "1", 1.0, 1.0, 50.0, "5", "A", None, None),
+        (0, 2, d(0), "1", 1.0, 1.0, 99.0, "5", "A", None, None),  # an earlier arrival number than day 0's row
+    ]
+    universe = spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string")
+    path, winners = f"{base}/dataset", f"{base}/store"
+    old = _raw(spark, old_rows)
+    assert daily.run_daily(spark, old, universe, path, f"{base}/summary").status == "success"
+    refresh.build_store(old, winners, rule=refresh.FIRST_ARRIVAL)
+    for _ in range(2):
+        touched = refresh.refresh_from_store(spark, _raw(spark, new_rows), universe, winners, path)
+        assert [r.ticker for r in touched.collect()] == ["A"]
+    got = sorted(store.load_all(spark, path).collect())
+    want = sorted(daily.enrich(daily.daily_input(_raw(spark, old_rows + new_rows), universe)).collect())
+    assert got == want
+    closes = {r.Date: r.Close for r in store.load_ticker(spark, "A", path).collect()}
+    assert closes[d(0)] == 99.0 and closes[d(9)] == 50.0
