@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.config import BAR_COLUMNS, PRICE_COLUMNS
+from candela.config import BAR_COLUMNS, JUMP_THRESHOLD, PRICE_COLUMNS
 from candela.functions import DECIMAL_PATTERN, INTEGER_PATTERN, is_blank_bar, ticker_window
 from candela.operators import quality
 from candela.operators.joins import join_small
@@ -98,6 +98,49 @@ def jump_audit(bars: DataFrame) -> DataFrame:
     )
 
 
+JUMP_SPIKE, JUMP_REVERSAL, JUMP_PERSISTENT, JUMP_UNCONFIRMED = "spike", "reversal", "persistent", "unconfirmed"
+
+
+def jump_causes(bars: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
+    """Each close jump with the likely cause: a one-bar spike or a persistent move.
+
+    Cleaning keeps jumps because they may be real (a split moves the price to a
+    new level for good) or a bad print (one bar off, the next back at the old
+    level). For each jump, with the same test as `flag_jumps`:
+
+    - `reversal`: the jump that ends a spike, i.e. the previous bar jumped and
+      this close is back within the threshold of the close before that;
+    - `spike`: the next close is back within the threshold of the close before
+      the jump;
+    - `unconfirmed`: the jump is the ticker's last bar, so nothing follows yet;
+    - `persistent`: otherwise; the new level holds on the next bar.
+
+    `reversal` is tested first, so an alternating series reads spike, reversal,
+    spike, reversal. One window pass per ticker over the clean bars, with the
+    previous two and the next close.
+    """
+    w = ticker_window()
+    prev, prev2, nxt = F.lag("Close").over(w), F.lag("Close", 2).over(w), F.lead("Close").over(w)
+    rows = bars.select("ticker", "Date", "Close", prev.alias("prev_close"), prev2.alias("_prev2"), nxt.alias("next_close"))
+    close, p1, p2, n1 = F.col("Close"), F.col("prev_close"), F.col("_prev2"), F.col("next_close")
+    ends_spike = quality.jumped(p1, p2, threshold) & p2.isNotNull() & ~quality.jumped(close, p2, threshold)
+    cause = (
+        F.when(ends_spike, F.lit(JUMP_REVERSAL))
+        .when(n1.isNull(), F.lit(JUMP_UNCONFIRMED))
+        .when(~quality.jumped(n1, p1, threshold), F.lit(JUMP_SPIKE))
+        .otherwise(F.lit(JUMP_PERSISTENT))
+    )
+    return rows.where(quality.jumped(close, p1, threshold)).select(
+        "ticker",
+        "Date",
+        "prev_close",
+        "Close",
+        "next_close",
+        (F.try_divide(close, p1) - 1).alias("move"),
+        cause.alias("cause"),
+    )
+
+
 def _newest_key(landed: str = "landed_at", seq: str = "seq") -> F.Column:
     """Ordering of deliveries: latest landing wins, NULL landing is oldest, ties by larger seq."""
     return F.struct(F.col(landed).isNotNull(), F.col(landed), F.col(seq))

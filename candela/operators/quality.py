@@ -94,13 +94,20 @@ def flag_jumps(df: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     False on a ticker's first row. After a zero close any non-zero close is a
     jump. Nothing is removed: a jump may be a real split.
     """
-    prev = F.lag("Close").over(ticker_window())
-    is_jump = (
+    return df.withColumn("is_jump", jumped(F.col("Close"), F.lag("Close").over(ticker_window()), threshold))
+
+
+def jumped(close: F.Column, prev: F.Column, threshold: float = JUMP_THRESHOLD) -> F.Column:
+    """True when `close` moved from `prev` by more than `threshold` (relative), strictly.
+
+    False when either side is NULL; from a zero `prev` any non-zero close is a jump.
+    """
+    move = (
         F.when(prev.isNull(), F.lit(False))
-        .when(prev == 0, F.col("Close") != 0)
-        .otherwise(F.abs(F.col("Close") / prev - 1) > F.lit(threshold))
+        .when(prev == 0, close != 0)
+        .otherwise(F.abs(close / prev - 1) > F.lit(threshold))
     )
-    return df.withColumn("is_jump", F.coalesce(is_jump, F.lit(False)))
+    return F.coalesce(move, F.lit(False))
 
 
 def sort_bars(df: DataFrame) -> DataFrame:

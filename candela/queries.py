@@ -141,6 +141,11 @@ def jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.jump_audit(_clean(spark, data_dir))
 
 
+def jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close jump classed as spike, reversal, persistent or unconfirmed."""
+    return audits.jump_causes(_clean(spark, data_dir))
+
+
 def unfillable_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers cleaning removes, with the price columns they lack."""
     return audits.unfillable_tickers(_deduped(spark, data_dir))

@@ -179,6 +179,26 @@ JUMP_AUDIT = _with(
     "SELECT ticker, Date, prev_close, Close, Close / NULLIF(prev_close, 0) - 1 AS move FROM flagged WHERE is_jump",
 )
 
+
+
+def _jumped(cur: str, prev: str) -> str:
+    return f"COALESCE(CASE WHEN {prev} IS NULL THEN false WHEN {prev} = 0 THEN {cur} <> 0 ELSE abs({cur} / {prev} - 1) > 0.5 END, false)"
+
+
+JUMP_CAUSES = _with(
+    CLEAN_CHAIN
+    + [
+        f"""around AS (SELECT ticker, Date, Close, lag(Close) OVER ({W}) AS prev_close,
+        lag(Close, 2) OVER ({W}) AS prev2, lead(Close) OVER ({W}) AS next_close FROM clean)"""
+    ],
+    f"""SELECT ticker, Date, prev_close, Close, next_close, Close / NULLIF(prev_close, 0) - 1 AS move,
+        CASE WHEN prev2 IS NOT NULL AND {_jumped("prev_close", "prev2")} AND NOT {_jumped("Close", "prev2")} THEN 'reversal'
+             WHEN next_close IS NULL THEN 'unconfirmed'
+             WHEN NOT {_jumped("next_close", "prev_close")} THEN 'spike'
+             ELSE 'persistent' END AS cause
+    FROM around WHERE {_jumped("Close", "prev_close")}""",
+)
+
 UNFILLABLE_TICKERS = _with(
     typed_ctes() + [dedup_first_cte()],
     """SELECT ticker, rows, missing FROM (
@@ -596,6 +616,7 @@ def oracle_queries() -> dict[str, str]:
         "sort_bars": SORT_BARS,
         "flag_jumps": FLAG_JUMPS,
         "jump_audit": JUMP_AUDIT,
+        "jump_causes": JUMP_CAUSES,
         "unfillable_tickers": UNFILLABLE_TICKERS,
         "cleaning_report": CLEANING_REPORT,
         "conflicting_redeliveries": CONFLICTING_REDELIVERIES,

@@ -102,6 +102,60 @@ def test_jump_after_zero_close(spark):
     assert [r.is_jump for r in flags] == [False, False, True]
 
 
+def _causes_by_hand(closes):
+    """Brute-force classification of each jump in one series of closes."""
+
+    def jumped(cur, prev):
+        if prev is None:
+            return False
+        return cur != 0 if prev == 0 else abs(cur / prev - 1) > 0.5
+
+    out = []
+    for i in range(1, len(closes)):
+        if not jumped(closes[i], closes[i - 1]):
+            continue
+        if i >= 2 and jumped(closes[i - 1], closes[i - 2]) and not jumped(closes[i], closes[i - 2]):
+            cause = "reversal"
+        elif i + 1 == len(closes):
+            cause = "unconfirmed"
+        elif not jumped(closes[i + 1], closes[i - 1]):
+            cause = "spike"
+        else:
+            cause = "persistent"
+        out.append((i, cause))
+    return out
+
+
+@pytest.mark.parametrize(
+    "closes",
+    [
+        [100.0, 300.0, 101.0, 100.0],  # a one-bar spike and its reversal
+        [100.0, 33.0, 34.0, 33.5],  # a three-for-one split that holds
+        [100.0, 100.0, 160.0],  # a jump on the last bar
+        [100.0, 150.0, 100.0],  # exactly 50% is not a jump
+        [0.0, 5.0, 0.0, 5.0, 0.0],  # alternating off zero
+        [10.0, 30.0, 90.0, 10.0],  # two jumps up, then back down
+        [7.0],  # a single bar
+    ],
+)
+def test_jump_causes_match_brute_force(spark, closes):
+    df = raw(spark, [(i + 1, i, "1", 1.0, 1.0, c, "1", "A") for i, c in enumerate(closes)])
+    got = [(D.index(r.Date), r.cause) for r in audits.jump_causes(quality.clean(df)).orderBy("Date").collect()]
+    assert got == _causes_by_hand(closes)
+
+
+def test_jump_causes_known_answers(spark):
+    rows = [(i + 1, i, "1", 1.0, 1.0, c, "1", "A") for i, c in enumerate([100.0, 300.0, 101.0, 100.0])]
+    rows += [(10 + i, i, "1", 1.0, 1.0, c, "1", "B") for i, c in enumerate([100.0, 33.0, 34.0])]
+    out = audits.jump_causes(quality.clean(raw(spark, rows))).orderBy("ticker", "Date").collect()
+    assert [(r.ticker, r.prev_close, r.Close, r.next_close, r.cause) for r in out] == [
+        ("A", 100.0, 300.0, 101.0, "spike"),
+        ("A", 300.0, 101.0, 100.0, "reversal"),
+        ("B", 100.0, 33.0, 34.0, "persistent"),
+    ]
+    assert out[0].move == pytest.approx(2.0)
+
+
 def test_null_dates_form_one_group_and_sort_last(spark):
     df = raw(
         spark,
