@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.config import BAR_COLUMNS, JUMP_THRESHOLD, PRICE_COLUMNS
-from candela.functions import DECIMAL_PATTERN, INTEGER_PATTERN, is_blank_bar, ticker_window
+from candela.functions import DECIMAL_PATTERN, INTEGER_PATTERN, is_blank_bar, ntz, ticker_window
 from candela.operators import quality
 from candela.operators.joins import join_small
-from candela.operators.selection import coerce_types
+from candela.operators.selection import coerce_types, select_universe
 
 STATUS_OK, STATUS_EMPTY, STATUS_MISSING = "ok", "empty", "missing"
 
@@ -141,6 +141,50 @@ def jump_causes(bars: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame
     )
 
 
+STALE, NO_BARS = "stale", "no_bars"
+
+
+def stale_tickers(
+    feed: DataFrame,
+    universe: DataFrame,
+    as_of,
+    max_age_days: int = 7,
+    watchlist: str | None = "broad",
+) -> DataFrame:
+    """Requested tickers whose newest clean bar is more than `max_age_days` old at `as_of`.
+
+    Catches feeds that silently stopped. `days_behind` counts calendar days
+    from the newest clean bar at or before `as_of` to `as_of`; a requested
+    ticker with no clean bar by then is listed with status `no_bars`.
+
+    A ticker's deduplicated bars all survive cleaning exactly when each price
+    column has at least one value among them (filling runs both ways), and
+    none survive otherwise. So this needs no fill windows: one aggregation by
+    (ticker, Date) keeps the first arrival, and one by ticker takes the newest
+    date and whether each price column has a value. Both combine map-side.
+    """
+    rows = quality.prepare_raw(select_universe(feed, universe, watchlist))
+    winners = quality.dedup_first(rows.select("seq", *BAR_COLUMNS))
+    cutoff = ntz(as_of)
+    per_ticker = winners.groupBy("ticker").agg(
+        F.max(F.when(F.col("Date") <= cutoff, F.col("Date"))).alias("_newest"),
+        *[F.count(c).alias(f"_has_{c}") for c in PRICE_COLUMNS],
+    )
+    complete = F.lit(True)
+    for c in PRICE_COLUMNS:
+        complete = complete & (F.col(f"_has_{c}") > 0)
+    per_ticker = per_ticker.select("ticker", F.when(complete, F.col("_newest")).alias("last_date"))
+    days = F.datediff(F.to_date(cutoff), F.to_date(F.col("last_date")))
+    out = requested_tickers(universe, watchlist).join(per_ticker, "ticker", "left")
+    out = out.select("ticker", "last_date", days.alias("days_behind"))
+    return out.where(F.col("last_date").isNull() | (F.col("days_behind") > max_age_days)).select(
+        "ticker",
+        "last_date",
+        "days_behind",
+        F.when(F.col("last_date").isNull(), F.lit(NO_BARS)).otherwise(F.lit(STALE)).alias("status"),
+    )
+
+
 def _newest_key(landed: str = "landed_at", seq: str = "seq") -> F.Column:
     """Ordering of deliveries: latest landing wins, NULL landing is oldest, ties by larger seq."""
     return F.struct(F.col(landed).isNotNull(), F.col(landed), F.col(seq))

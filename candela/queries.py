@@ -25,6 +25,8 @@ AS_OF = DEFAULT_AS_OF
 PERIOD = DEFAULT_PERIOD
 SINCE = "2026-10-01 00:00:00"
 FEED_WATCHLIST = "broad"
+# A week covers weekends and holiday runs without a bar.
+STALE_AFTER_DAYS = 7
 REPORT_WATCHLIST = "core"
 SUMMARY_STAMP = "2026-12-31T21:30:00.000000"
 # The benchmark index: the ticker the panel and single-ticker reads show.
@@ -93,6 +95,11 @@ def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.adjust_prices(typed).select("seq", "ticker", "Date", "Open", "High", "Low", "Close")
 
 
+def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broad-watchlist tickers whose newest clean bar is over a week old at AS_OF, or missing."""
+    return audits.stale_tickers(_feed(spark, data_dir), tables.universe(spark, data_dir), AS_OF, STALE_AFTER_DAYS, FEED_WATCHLIST)
+
+
 def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable rows and status per ticker of the broad watchlist."""
     return audits.ingest_coverage(_feed(spark, data_dir), tables.universe(spark, data_dir), FEED_WATCHLIST)

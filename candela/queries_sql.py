@@ -199,6 +199,19 @@ JUMP_CAUSES = _with(
     FROM around WHERE {_jumped("Close", "prev_close")}""",
 )
 
+STALE_TICKERS = _with(
+    CLEAN_CHAIN
+    + [
+        f"""newest AS (SELECT ticker, max(Date) FILTER (WHERE Date <= {AS_OF}) AS last_date FROM clean GROUP BY ticker)""",
+        "req AS (SELECT DISTINCT ticker FROM universe WHERE watchlist = 'broad' AND ticker IS NOT NULL)",
+        f"""behind AS (SELECT req.ticker, last_date,
+            date_diff('day', CAST(last_date AS DATE), CAST({AS_OF} AS DATE)) AS days_behind
+            FROM req LEFT JOIN newest USING (ticker))""",
+    ],
+    """SELECT ticker, last_date, days_behind, CASE WHEN last_date IS NULL THEN 'no_bars' ELSE 'stale' END AS status
+    FROM behind WHERE last_date IS NULL OR days_behind > 7""",
+)
+
 UNFILLABLE_TICKERS = _with(
     typed_ctes() + [dedup_first_cte()],
     """SELECT ticker, rows, missing FROM (
@@ -617,6 +630,7 @@ def oracle_queries() -> dict[str, str]:
         "flag_jumps": FLAG_JUMPS,
         "jump_audit": JUMP_AUDIT,
         "jump_causes": JUMP_CAUSES,
+        "stale_tickers": STALE_TICKERS,
         "unfillable_tickers": UNFILLABLE_TICKERS,
         "cleaning_report": CLEANING_REPORT,
         "conflicting_redeliveries": CONFLICTING_REDELIVERIES,

@@ -239,3 +239,27 @@ def test_union_of_nothing_fails(spark):
 
     with pytest.raises(ValueError):
         selection.union_feeds(empty, landed_csv.ingest_landed_csv(lines))
+
+
+def test_stale_tickers(spark):
+    as_of = dt.datetime(2024, 1, 9)
+    rows = [(1, 8, "1", 1.0, 1.0, 1.0, "1", "FRESH")]  # a bar on the as-of day
+    rows += [(2, 0, "1", 1.0, 1.0, 1.0, "1", "OLD")]  # eight days behind
+    rows += [(3, 1, "1", 1.0, 1.0, 1.0, "1", "WEEK"), (4, 1, "1", 1.0, 1.0, 1.0, "1", "WEEK")]  # exactly seven, twice
+    rows += [(5, 5, "1", 1.0, None, 1.0, "1", "NOLOW"), (6, 6, "1", 1.0, None, 1.0, "1", "NOLOW")]  # never cleanable
+    rows += [(7, 0, None, None, None, None, None, "BLANK")]  # only a blank row
+    rows += [(8, 2, "1", 1.0, 1.0, 1.0, "1", "GAPPY"), (9, 7, "1", 1.0, None, 1.0, "1", "GAPPY")]  # newest bar gets filled
+    rows += [(10, 8, "1", 1.0, 1.0, 1.0, "1", "ELSEWHERE")]  # not requested
+    feed = raw(spark, rows)
+    names = ["FRESH", "OLD", "WEEK", "NOLOW", "BLANK", "GAPPY", "ABSENT", "ABSENT", None]
+    universe = spark.createDataFrame([(t, "w") for t in names] + [("ELSEWHERE", "x")], "ticker string, watchlist string")
+    got = {r.ticker: (r.last_date, r.days_behind, r.status) for r in audits.stale_tickers(feed, universe, as_of, 7, "w").collect()}
+    assert got == {
+        "OLD": (D[0], 8, "stale"),
+        "NOLOW": (None, None, "no_bars"),
+        "BLANK": (None, None, "no_bars"),
+        "ABSENT": (None, None, "no_bars"),
+    }
+    earlier = {r.ticker: r.status for r in audits.stale_tickers(feed, universe, dt.datetime(2024, 1, 3), 1, "w").collect()}
+    # FRESH's only bar comes after this as-of time; WEEK is one day behind, the limit.
+    assert earlier == {"NOLOW": "no_bars", "BLANK": "no_bars", "ABSENT": "no_bars", "FRESH": "no_bars", "OLD": "stale"}
