@@ -36,3 +36,18 @@ def test_scan_reads_only_needed_columns(spark):
 def test_panel_ticker_filter_is_pushed_below_the_windows(spark):
     text = plan(queries.indicator_panel(spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(ticker,\^XBR50\)", text)
+
+
+def test_jump_causes_reuse_the_ticker_exchange(spark):
+    text = plan(queries.jump_causes(spark, data_dir("sf0.001")))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    keys = sorted(re.sub(r"#\d+", "", e).split(", 8")[0] for e in exchanges)
+    # The jump windows share the ticker exchange of the fill windows.
+    assert keys == ["ticker", "ticker, Date"], exchanges
+
+
+def test_stale_tickers_aggregate_without_sorting_histories(spark):
+    text = plan(queries.stale_tickers(spark, data_dir("sf0.001")))
+    # No fill windows: the feed is only combined map-side, first by bar, then by ticker.
+    assert "Window" not in text and "Sort " not in text and "SortAggregate" not in text
+    assert text.count("partial_min_by") >= 1 and text.count("partial_count") >= 1
