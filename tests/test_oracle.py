@@ -32,7 +32,9 @@ def test_odd_tables_run(spark):
     """The small copy with nulls, repeated rows and repeated keys goes through the main chain."""
     odd = data_dir("odd")
     con = duck(odd)
-    for name in ("clean_bars", "add_indicators", "ticker_summary", "cleaning_report"):
+    for name in (
+        "clean_bars", "add_indicators", "ticker_summary", "cleaning_report", "jump_causes", "stale_tickers",
+    ):
         got = getattr(queries, name)(spark, odd).toPandas()
         want = con.execute(oracle_queries()[name]).df()
         want.columns = got.columns
