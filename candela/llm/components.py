@@ -14,6 +14,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, numbers: str | int = 4, most: int = 8_000_000) -> DataFrame:
+    """A saved table marked for broadcast if it holds few enough numbers, else as it is, for a shuffled join.
+
+    `numbers` is how many 8-byte numbers a row holds, or an SQL expression for it. The default limit is 64 MB.
+    """
+    held = df.agg(F.sum(F.expr(str(numbers))).alias("held")).first().held or 0
+    return F.broadcast(df) if held <= most else df
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """For each node, its smallest neighbour or itself."""
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))

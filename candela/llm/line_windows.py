@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES = 3
-
+from candela.llm.components import saved, small_side
+from candela.llm.expressions import bound
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+LINES = 3
 
 
 def later_windows(documents: DataFrame, lines: int = LINES) -> DataFrame:
@@ -18,15 +17,15 @@ def later_windows(documents: DataFrame, lines: int = LINES) -> DataFrame:
     Documents are ordered by doc_id (null first), then by a hash of the text. The first occurrence of a window
     is left out. Windows of blank lines, and texts with fewer lines, have no windows.
     """
-    hashes = F.transform(_lines(), lambda line: F.xxhash64(F.rtrim(line)))
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.rtrim(line)))
     blank = F.xxhash64(F.lit(""))
-    starts = F.sequence(F.lit(0), F.size("hashes") - lines)
-    windows = (
-        documents.select(F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash"), hashes.alias("hashes"))
-        .where(F.size("hashes") >= lines)
-        .select("key_id", "key_hash", F.posexplode(F.transform(starts, lambda at: F.slice("hashes", at + 1, lines))).alias("start", "window"))
-        .where(F.exists("window", lambda line: line != blank))
-        .select("key_id", "key_hash", "start", F.xxhash64("window").alias("window"))
+
+    def windows_of(own: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(own) - lines, F.lit(0))), lambda at: F.exists(F.slice(own, at + 1, lines), lambda line: line != blank))
+        return F.when(F.size(own) >= lines, F.transform(places, lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice(own, at + 1, lines)).alias("window"))))
+
+    windows = documents.select(
+        F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash"), F.inline(bound(hashes, windows_of))
     )
     place = F.struct("key_id", "key_hash", "start")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
@@ -43,18 +42,23 @@ def drop_repeated_passages(documents: DataFrame, lines: int = LINES) -> DataFram
     those removed. Overlapping windows remove a line once. A null text stays null with no lines.
     Repeated rows are one document and are shortened alike.
     """
-    later = later_windows(documents, lines)
+    later = saved(later_windows(documents, lines)).toDF("later_id", "later_hash", "starts")
     kept = [F.col(f"docs.`{name}`") for name in documents.columns if name not in ("text", "n_lines", "n_removed")]
-    joined = documents.alias("docs").join(
-        later.toDF("later_id", "later_hash", "starts"),
-        F.col("doc_id").eqNullSafe(F.col("later_id")) & (F.xxhash64("text") == F.col("later_hash")), "left",
+    found = documents.alias("docs").join(
+        small_side(later, "4 + size(starts)"),
+        F.col("docs.doc_id").eqNullSafe(F.col("later_id")) & (F.xxhash64("docs.text") == F.col("later_hash")), "left",
+    )
+
+    def uncovered(own: Column) -> Column:
+        # Between two sorted starts lie the lines after the first window's end.
+        before, after = F.concat(F.array(F.lit(-lines)), "starts"), F.concat("starts", F.array(F.size(own)))
+        return F.flatten(F.zip_with(before, after, lambda a, b: F.slice(own, a + lines + 1, F.greatest(b - a - lines, F.lit(0)))))
+
+    text = F.col("docs.text")
+    shortened = F.when(F.col("starts").isNotNull(), bound(F.split(text, "\n"), uncovered))
+    count = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+    return found.select(*kept, text.alias("whole"), shortened.alias("left"), count.alias("n_lines")).select(
+        *(F.col(f"`{name}`") for name in documents.columns if name not in ("text", "n_lines", "n_removed")),
+        F.when(F.col("left").isNull(), F.col("whole")).otherwise(F.array_join("left", "\n")).alias("text"),
+        "n_lines", F.when(F.col("left").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).alias("n_removed"),
     )
-    # Between two sorted starts lie the lines after the first window's end.
-    before = F.concat(F.array(F.lit(-lines)), "starts")
-    after = F.concat("starts", F.array(F.size(_lines())))
-    gaps = F.zip_with(before, after, lambda a, b: F.slice(_lines(), a + lines + 1, F.greatest(b - a - lines, F.lit(0))))
-    left = F.flatten(gaps)
-    count = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines()))
-    removed = F.when(F.col("starts").isNull(), 0).otherwise(count - F.size(left))
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*kept, text.alias("text"), count.alias("n_lines"), removed.alias("n_removed"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.components import saved
+from candela.llm.components import saved, small_side
 
-WORD = r"[^\x20\x09-\x0D]+"
+# A run of characters other than ASCII white space.
+WORD = r"\S++"
 # Weights of the sources in code-point order, repeated as needed.
 WEIGHTS = (3, 1, 2)
 # Documents in one block of a source's order.
@@ -86,7 +87,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         .groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"), F.col("size").alias("mix_size"))
         .agg(F.floor(F.avg("taken")).alias("mix_taken")).where("mix_taken > 0")
     )
-    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_hash")))
+    joined = documents.join(small_side(saved(taken)), F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("text") == F.col("mix_hash")))
     whole = F.array_repeat(F.col("mix_size"), F.floor(F.col("mix_taken") / F.col("mix_size")).cast("int"))
     part = F.filter(F.array(F.col("mix_taken") % F.col("mix_size")), lambda words: words > 0)
     words = F.regexp_extract_all("text", F.lit(rf"\s*{WORD}"), F.lit(0))

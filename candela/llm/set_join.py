@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.components import connected_components, saved
+from candela.llm.components import connected_components, saved, small_side
 from candela.llm.wordhash import mix, shingle_sets, slices
 
 # Sets above this size are always heavy.
@@ -33,8 +33,6 @@ LIGHT_LIMIT = 24
 COUNTED_TOGETHER = 4_000_000
 # At most so many common shingles are sent to the tasks (16 bytes each).
 COMMON_LIMIT = 1 << 20
-# Up to so many document ids are broadcast to pick the texts to compare; beyond it Spark shuffles.
-BROADCAST_IDS = 1_000_000
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -206,9 +204,7 @@ def linked_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words:
     )
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    wanted = saved(wanted)
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = small_side(saved(wanted))
     whole = saved(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets(words), "set_id long, shingles array<long>")
         .dropDuplicates(["set_id"])
@@ -255,8 +251,12 @@ def one_per_group(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     """
     groups = similar_groups(documents, words, percent)
     worded = groups.where("group_id is not null").groupBy("group_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    kept = worded.select("first.*").unionByName(groups.where("group_id is null").select("doc_id", "text_hash")).distinct()
-    kept = kept.toDF("kept_id", "kept_hash")
-    hashed = documents.withColumn("kept_hash", F.xxhash64("text"))
-    found = hashed.join(kept, (hashed.kept_hash == kept.kept_hash) & hashed.doc_id.eqNullSafe(kept.kept_id), "left_semi")
-    return found.dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash")
+    first = worded.select("first.*").unionByName(groups.where("group_id is null").select("doc_id", "text_hash")).distinct()
+    rows = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("kept_rows"))
+    kept = saved(rows.join(first, rows.doc_id.eqNullSafe(first.doc_id) & (rows.text_hash == first.text_hash), "left_semi"))
+    found = documents.join(
+        small_side(kept.toDF("kept_id", "kept_hash", "kept_rows")),
+        documents.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(documents.text) == F.col("kept_hash")),
+    )
+    repeated = found.where("kept_rows > 1").dropDuplicates(["kept_id", "kept_hash"])
+    return found.where("kept_rows = 1").unionByName(repeated).select(*(documents[name] for name in documents.columns))
