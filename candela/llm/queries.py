@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, language, line_windows, mixture, set_join
+from candela.llm import bpe, compression, language, line_windows, mixture, projections, set_join
 from candela.llm.samples import remainder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -53,3 +53,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a weighted mix of all sources takes of each document."""
     return mixture.mix_sources(_documents(spark, folder)).drop("text_hash")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.95 or more."""
+    return projections.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labels."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    labelled = documents.join(labels.where(remainder("doc_id", 4) != 2).dropDuplicates(["doc_id"]), "doc_id")
+    scored = compression.score_quality(documents, compression.learn_quality(labelled))
+    return _decided(scored, remainder("doc_id", 4) == 2)
+
+
+def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
