@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, compression, language, line_windows, mixture, projections, set_join
+from candela.llm import bpe, chat, compression, language, line_windows, mixture, projections, set_join, toxicity
 from candela.llm.samples import remainder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -60,14 +60,28 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return projections.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of each document, learned from three quarters of the labels."""
-    documents = _documents(spark, folder).select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    labelled = documents.join(labels.where(remainder("doc_id", 4) != 2).dropDuplicates(["doc_id"]), "doc_id")
-    scored = compression.score_quality(documents, compression.learn_quality(labelled))
-    return _decided(scored, remainder("doc_id", 4) == 2)
+def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """doc_id, text and label of the labelled documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+    return _documents(spark, folder).select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
 
 
 def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from three quarters of the labels."""
+    model = compression.learn_quality(_labelled(spark, folder, "quality").where(remainder("doc_id", 4) != 2))
+    return _decided(compression.score_quality(_documents(spark, folder), model), remainder("doc_id", 4) == 2)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from two thirds of the labels."""
+    model = toxicity.learn_toxicity(_labelled(spark, folder, "toxic").where(remainder("doc_id", 3) != 1))
+    return _decided(toxicity.score_toxicity(_documents(spark, folder), model), remainder("doc_id", 3) == 1)
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that no other one continues, rendered for training."""
+    return chat.render_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))

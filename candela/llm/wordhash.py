@@ -19,8 +19,8 @@ _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64) | np.uint64(1)
 _PLACE = _RANDOM.integers(1, 2**63, size=64, dtype=np.uint64) | np.uint64(1)
 # For words, ASCII capitals hash as their small letters.
-_SMALL_VALUE = _BYTE_VALUE.copy()
-_SMALL_VALUE[65:91] = _SMALL_VALUE[97:123]
+SMALL_VALUE = _BYTE_VALUE.copy()
+SMALL_VALUE[65:91] = SMALL_VALUE[97:123]
 # The white space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -75,10 +75,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and for each text the number of its first word (with a final total)."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and for each text the number of its first word (with a final total).
+
+    `outside` says for each byte value whether it stands between words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~outside[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
@@ -90,7 +93,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column, and for each text the position of its first word."""
     data, bounds = text_bytes(column)
     starts, ends, first = word_spans(data, bounds)
-    return span_hashes(data, starts, ends, _SMALL_VALUE), first
+    return span_hashes(data, starts, ends, SMALL_VALUE), first
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
