@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,9 @@ from candela.llm.wordhash import mix, slices, span_hashes, text_bytes
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 # So many merged pre-tokens are remembered in a worker; the common ones are among the first.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+# Bytes or ids handled at once, which bounds the working memory.
+SLICE = 1_000_000
 
 
 def character_classes() -> np.ndarray:
@@ -128,7 +130,7 @@ class Tokenizer:
         self.data = data
         self.starts, self.lengths = (np.zeros(self.ids.max() + 1, dtype=np.int64) for _ in range(2))
         self.starts[self.ids], self.lengths[self.ids] = ends - lengths, lengths
-        self.merged: dict[int, tuple[int, ...]] = {}
+        self.merged: dict[int, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
@@ -136,7 +138,7 @@ class Tokenizer:
         with open(path, "rb") as file:
             return cls({base64.b64decode(word): int(rank) for word, rank in (line.split() for line in file if line.strip())})
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Merge the bytes of one pre-token, the lowest-ranked and leftmost neighbours first."""
         rank_of, size = self.ranks.get, len(piece)
         ends, before = list(range(1, size + 1)), list(range(-1, size))
@@ -164,7 +166,7 @@ class Tokenizer:
         while at < size:
             found.append(ranks[piece[at : ends[at]]])
             at = ends[at]
-        return tuple(found)
+        return found
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The token ids of each text; a null text is empty."""
@@ -187,12 +189,13 @@ class Tokenizer:
             ids = known.get(key)
             if ids is None:
                 ids = self.merge(raw[start:end])
+                ids = pack(f"{len(ids)}i", *ids)
                 if len(known) < REMEMBERED:
                     known[key] = ids
             pieces.append(ids)
         # One pool holds the vocabulary's ids, then those of the merged pre-tokens.
-        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        pool = np.concatenate([self.ids, np.fromiter(chain.from_iterable(pieces), dtype=np.int32, count=int(sizes.sum()))])
+        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
+        pool = np.concatenate([self.ids, np.frombuffer(b"".join(pieces), dtype=np.int32)])
         source, count = place.copy(), np.ones(len(place), dtype=np.int64)
         source[missed], count[missed] = (len(self.ids) + np.cumsum(sizes) - sizes)[codes], sizes[codes]
         total = np.append(0, np.cumsum(count))
@@ -234,7 +237,7 @@ def _with_column(documents: DataFrame, source: str, target: str, kind: str, comp
     fields = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in (slices(batch, source) if kind != "binary" else [batch])):
+        for part in (part for batch in batches for part in slices(batch, source, SLICE)):
             yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), compute(part.column(source))], [*kept, target])
 
     return documents.mapInArrow(run, f"{fields}, `{target}` {kind}")

@@ -56,12 +56,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about `SLICE_BYTES` of text; a longer text stays whole."""
-    _, bounds = text_bytes(batch.column(text))
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about `most` bytes of text, or elements of a list column; a longer value stays whole."""
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        bounds = np.asarray(values.offsets)
+    else:
+        _, bounds = text_bytes(values)
     start = 0
     while start < batch.num_rows:
-        end = int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(bounds, bounds[start] + most, side="right")) - 1
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
