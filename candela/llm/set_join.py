@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components, saved, small_side
@@ -34,6 +34,9 @@ COUNTED_TOGETHER = 4_000_000
 # At most so many common shingles are sent to the tasks (16 bytes each).
 COMMON_LIMIT = 1 << 20
 
+# Entries of a list with which each is compared before all that may link are.
+NEIGHBOURS = 8
+
 
 def least_overlap(a: int, b: int, percent: int) -> int:
     """The fewest shared elements with which sets of these sizes reach the similarity."""
@@ -176,8 +179,26 @@ def _whole_sets(words: int):
     return run
 
 
-def linked_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All pairs (a, b) of different shingle sets that reach the similarity."""
+def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that reach the similarity. Only the texts of these sets are hashed again."""
+    pairs = saved(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    whole = saved(
+        texts.join(small_side(saved(wanted)), "doc_id", "left_semi")
+        .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    )
+    shared = F.size(F.array_intersect("left", "right"))
+    compared = pairs.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b").withColumn("shared", shared)
+    return compared.where(100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared"))).select("a", "b")
+
+
+def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The groups of different shingle sets that links connect, as node and component.
+
+    First each list entry is compared with a few neighbours only, in an order of its own for each list. That already
+    joins most of a group of near copies. Then all pairs that may link and are not yet in one group are compared.
+    """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
     common = (
@@ -192,30 +213,31 @@ def linked_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words:
     entries = texts.mapInArrow(
         _entries(words, percent, boundary, spark.sparkContext.broadcast((known, times))),
         "key long, set_id long, size long, place long",
+    ).dropDuplicates(["key", "set_id"])
+    listed = Window.partitionBy("key")
+    shared = saved(entries.withColumn("others", F.count("*").over(listed)).where("others > 1").drop("others"))
+
+    def possible(a: Column, b: Column) -> Column:
+        # Behind the first element that a pair shares, both sets must still hold the rest of the overlap.
+        rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
+        return (
+            (a["set_id"] != b["set_id"]) & (percent * F.greatest(a["size"], b["size"]) <= 100 * F.least(a["size"], b["size"]))
+            & ((100 + percent) * rest >= percent * (a["size"] + b["size"]))
+        )
+
+    entry = F.struct("set_id", "size", "place")
+    order = listed.orderBy(F.xxhash64("key", "set_id"))
+    behind = F.array(*(F.lag(entry, step).over(order) for step in range(1, NEIGHBOURS + 1)))
+    neighbours = shared.select(entry.alias("a"), behind.alias("behind")).select(
+        "a", F.explode(F.filter("behind", lambda other: possible(F.col("a"), other))).alias("b")
     )
-    shared = saved(entries.withColumn("others", F.count("*").over(Window.partitionBy("key"))).where("others > 1").drop("others"))
-    a, b = shared.alias("a"), shared.alias("b")
-    # Behind the first element that a pair shares, both sets must still hold the rest of the overlap.
-    pairs = saved(
-        a.join(b, F.expr(
-            f"a.key = b.key AND a.set_id < b.set_id AND {percent} * greatest(a.size, b.size) <= 100 * least(a.size, b.size) "
-            f"AND {100 + percent} * least(a.size - a.place, b.size - b.place) >= {percent} * (a.size + b.size)"
-        )).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    )
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    wanted = small_side(saved(wanted))
-    whole = saved(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets(words), "set_id long, shingles array<long>")
-        .dropDuplicates(["set_id"])
-    )
-    compared = (
-        pairs.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
-        .withColumn("shared", F.size(F.array_intersect("left", "right")))
-    )
-    return compared.where(
-        100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared"))
-    ).select("a", "b")
+    pair = (F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+    near = connected_components(_verified(texts, sets, neighbours.select(*pair).distinct(), words, percent))
+    placed = shared.join(near, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+    full = placed.select("key", "component", entry.alias("entry"))
+    rest = full.toDF("key", "left", "a").join(full.toDF("key", "right", "b"), "key").where("left < right").where(possible(F.col("a"), F.col("b")))
+    links = _verified(texts, sets, rest.select(*pair).distinct(), words, percent)
+    return connected_components(links.unionByName(near.toDF("a", "b")))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -233,8 +255,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         )
     )
     sets = rows.where("n_shingles is not null").drop("common", "times")
-    links = linked_sets(documents, sets, rows.where("common is not null").select("common", "times"), words, percent)
-    labels = connected_components(links).toDF("set_id", "group_id")
+    groups = grouped_sets(documents, sets, rows.where("common is not null").select("common", "times"), words, percent)
+    labels = groups.toDF("set_id", "group_id")
     classes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     classes = saved(classes.join(labels, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id")))
     least = classes.groupBy("group_id").agg(F.min("first").alias("component_id"))
