@@ -14,6 +14,7 @@ from candela.config import BAR_COLUMNS, JUMP_THRESHOLD, PRICE_COLUMNS
 from candela.functions import DECIMAL_PATTERN, INTEGER_PATTERN, is_blank_bar, ntz, ticker_window
 from candela.operators import quality
 from candela.operators.joins import join_small
+from candela.operators.quality import delivery_order
 from candela.operators.selection import coerce_types, select_universe
 
 STATUS_OK, STATUS_EMPTY, STATUS_MISSING = "ok", "empty", "missing"
@@ -185,36 +186,33 @@ def stale_tickers(
     )
 
 
-def _newest_key(landed: str = "landed_at", seq: str = "seq") -> F.Column:
-    """Ordering of deliveries: latest landing wins, NULL landing is oldest, ties by larger seq."""
-    return F.struct(F.col(landed).isNotNull(), F.col(landed), F.col(seq))
-
-
 def conflicting_redeliveries(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Bars delivered more than once with differing values.
 
     For each (ticker, Date) with copies that do not all agree on the five
     typed fields (NULL equals NULL): the number of copies, the close cleaning
     keeps (first arrival) and the close of the newest delivery, and the number
-    of distinct non-NULL closes. Agreement is tested by comparing the smallest
-    and largest value tuple. It is one scan and one aggregation keyed by bar;
-    the tuple extremes and the newest-delivery pick make it a sort-based
-    aggregate, which still combines copies inside each task before the shuffle.
+    of distinct non-NULL closes. Copies agree on a field when its smallest and
+    largest value are equal and it is missing in all copies or in none.
     """
     rows = feed.where(F.col("ticker").isNotNull() & F.col("Date").isNotNull()).where(~_blank())
     rows = coerce_types(rows.select("seq", "delivery_id", *BAR_COLUMNS))
     landed = deliveries.select("delivery_id", "landed_at")
     rows = join_small(rows, landed, "delivery_id", "left")
-    values = F.struct(*[F.col(c) for c in ("Open", "High", "Low", "Close", "Volume")])
-    per_bar = rows.groupBy("ticker", "Date").agg(
+    fields = ("Open", "High", "Low", "Close", "Volume")
+    per_bar = rows.withColumn("_order", delivery_order()).groupBy("ticker", "Date").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
+        *[F.min(c).alias(f"_lo_{c}") for c in fields],
+        *[F.max(c).alias(f"_hi_{c}") for c in fields],
+        *[F.count(c).alias(f"_n_{c}") for c in fields],
         F.min_by(F.col("Close"), F.col("seq")).alias("first_close"),
-        F.max_by(F.col("Close"), _newest_key()).alias("newest_close"),
+        F.max_by(F.col("Close"), F.col("_order")).alias("newest_close"),
         F.count_distinct(F.col("Close")).alias("distinct_closes"),
     )
-    conflicting = per_bar.where((F.col("copies") >= 2) & ~(F.col("_lo").eqNullSafe(F.col("_hi"))))
+    differs = F.lit(False)
+    for c in fields:
+        differs = differs | ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("copies")))
+    conflicting = per_bar.where((F.col("copies") >= 2) & differs)
     return conflicting.select(
         "ticker", "Date", F.col("copies").cast("bigint").alias("copies"), "first_close", "newest_close",
         F.col("distinct_closes").cast("bigint").alias("distinct_closes"),

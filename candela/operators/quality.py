@@ -9,7 +9,10 @@ one row per trading timestamp, is then grouped by ticker for the windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import datetime as dt
+import decimal
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candela.config import BAR_COLUMNS, JUMP_THRESHOLD, PRICE_COLUMNS
@@ -17,11 +20,15 @@ from candela.functions import running, ticker_window, whole_series
 from candela.operators.selection import adjust_prices, coerce_types, drop_empty_bars, validate_columns
 
 
-def _keep_winner(df: DataFrame, order: list, payload: list[str]) -> DataFrame:
-    """One row per (ticker, Date): the one with the greatest `order` struct."""
-    packed = F.struct(*order, *[F.col(c) for c in payload]).alias("_w")
-    kept = df.groupBy("ticker", "Date").agg(F.max(packed).alias("_w"))
-    return kept.select("ticker", "Date", *[F.col(f"_w.{c}").alias(c) for c in payload])
+def delivery_order(landed: str = "landed_at", seq: str = "seq") -> Column:
+    """A number that grows with landing time, then arrival number; a NULL landing time is oldest.
+
+    Being a number and not a struct, it lets Spark pick winners with a hash aggregate.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(landed).cast("timestamp_ntz"))
+    oldest = F.lit(-(2**62)).cast("decimal(19,0)")
+    step = F.lit(decimal.Decimal(10**18))
+    return (F.coalesce(micros.cast("decimal(19,0)"), oldest) * step + F.col(seq)).cast("decimal(38,0)")
 
 
 def dedup_first(df: DataFrame, order_col: str = "seq") -> DataFrame:
@@ -54,12 +61,9 @@ def dedup_newest(df: DataFrame, landed_col: str = "landed_at", seq_col: str = "s
     count even where they are NULL.
     """
     payload = [c for c in df.columns if c not in ("ticker", "Date")]
-    order = [
-        F.col(landed_col).isNotNull().alias("_has_landed"),
-        F.col(landed_col).alias("_landed"),
-        F.col(seq_col).alias("_seq"),
-    ]
-    return _keep_winner(df, order, payload).select("Date", *payload, "ticker")
+    order = delivery_order(landed_col, seq_col)
+    kept = df.withColumn("_order", order).groupBy("ticker", "Date").agg(*[F.max_by(F.col(c), F.col("_order")).alias(c) for c in payload])
+    return kept.select("Date", *payload, "ticker")
 
 
 def fill_prices(df: DataFrame) -> DataFrame:

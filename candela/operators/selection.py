@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from candela.config import BAR_COLUMNS, DEFAULT_AS_OF, DEFAULT_PERIOD
 from candela.functions import is_blank_bar, lookback_bounds, nan_to_null, parse_decimal, parse_volume
 from candela.operators.joins import join_small
+from candela.schema import require_bar_columns
 
 
 def validate_columns(df: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -18,9 +19,7 @@ def validate_columns(df: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFra
     Columns in `keep` that exist (the arrival order `seq` by default) are
     carried in front, so deduplication can still use them.
     """
-    missing = [c for c in BAR_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing required bar columns: {', '.join(missing)}")
+    require_bar_columns(df.columns)
     extra = [c for c in keep if c in df.columns and c not in BAR_COLUMNS]
     return df.select(*extra, *BAR_COLUMNS)
 

@@ -388,10 +388,8 @@ def wide_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish enriched bars by ticker (twice, to show it replaces) and read them back."""
-    path = _published(spark, data_dir, "publish_dataset")
-    store.publish_dataset(_enriched(spark, data_dir), path)
-    return store.load_all(spark, path)
+    """Publish enriched bars by ticker and read them back."""
+    return store.load_all(spark, _published(spark, data_dir, "publish_dataset"))
 
 
 def publish_append(spark: SparkSession, data_dir: str) -> DataFrame:

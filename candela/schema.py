@@ -6,6 +6,8 @@ TIMESTAMP_NTZ and the string partition column `ticker`.
 
 from pyspark.sql import types as T
 
+from candela.config import BAR_COLUMNS
+
 QUOTE_FEED = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -94,3 +96,10 @@ TABLE_SCHEMAS = {
     "landed_csv": LANDED_CSV,
     "universe": UNIVERSE,
 }
+
+
+def require_bar_columns(names: list[str]) -> None:
+    """Raise ValueError naming every required bar column that is absent. Names are case-sensitive."""
+    missing = [name for name in BAR_COLUMNS if name not in names]
+    if missing:
+        raise ValueError(f"missing required bar columns: {', '.join(missing)}")

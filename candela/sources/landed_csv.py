@@ -16,9 +16,8 @@ from candela.operators.joins import join_small
 
 REQUIRED_FIELDS = BAR_COLUMNS
 
-# Split at commas that are outside double quotes: a comma followed by an even
-# number of quote characters up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A code point that no text may contain, to mark the commas between fields.
+_FIELD_END = "\uffff"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -29,15 +28,16 @@ def _strip_cr(line: Column) -> Column:
 def _split_fields(line: Column) -> Column:
     """Fields of a CSV line; a quoted field loses its quotes and "" inside stands for ".
 
-    Most lines have no quote at all and take a plain split on commas; only
-    lines with a quote pay for the quote-aware split and the unquoting.
+    Cut at its quotes, a line has the text outside quotes in every second
+    piece; only commas there end a field. The work grows with the length of the line.
     """
 
     def unquote(x: Column) -> Column:
         inner = x.substr(F.lit(2), F.length(x) - F.lit(2))
-        return F.when(x.rlike('^".*"$') & (F.length(x) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        return F.when(x.startswith('"') & x.endswith('"') & (F.length(x) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    quoted = F.transform(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1), unquote)
+    pieces = F.transform(F.split(line, '"', -1), lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(_FIELD_END))).otherwise(x))
+    quoted = F.transform(F.split(F.array_join(pieces, '"'), _FIELD_END, -1), unquote)
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
@@ -47,13 +47,11 @@ def split_landed_csv(lines: DataFrame) -> DataFrame:
     Returns delivery_id, line_no, line, the bar fields as text, `Date` as a
     TIMESTAMP_NTZ at midnight, and `reason` (NULL for parsed rows).
     """
-    headers = lines.groupBy("delivery_id").agg(
-        F.min_by(F.col("line"), F.col("line_no")).alias("_header"), F.min("line_no").alias("_header_no")
-    )
-    headers = headers.select(
+    first = lines.groupBy("delivery_id").agg(F.min("line_no").alias("_header_no"))
+    headers = join_small(lines, first, "delivery_id").where(F.col("line_no") == F.col("_header_no")).select(
         "delivery_id",
         "_header_no",
-        _split_fields(F.regexp_replace(_strip_cr(F.col("_header")), "^\ufeff", "")).alias("_names"),
+        _split_fields(F.regexp_replace(_strip_cr(F.col("line")), "^\ufeff", "")).alias("_names"),
     )
     rows = join_small(lines, headers, "delivery_id", "inner")
     body = rows.where(F.col("line_no") != F.col("_header_no")).withColumn("_text", _strip_cr(F.col("line")))

@@ -7,6 +7,8 @@ and filters on it prune folders instead of reading them.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ def publish_dataset(df: DataFrame, path: str, mode: str = "overwrite", dynamic:
     return path
 
 
+def replace_tickers(spark: SparkSession, df: DataFrame, touched: DataFrame, path: str, schema=ENRICHED_BARS) -> None:
+    """Replace the partitions of the `touched` tickers by their rows in `df`; other tickers stay.
+
+    A touched ticker without rows is no longer published: its folder is overwritten with a file of no rows. `df` is
+    computed once and kept in the checkpoint folder, so it may be read from the dataset itself.
+    """
+    rows = df.checkpoint()
+    publish_dataset(rows, path, dynamic=True)
+    gone = touched.select("ticker").join(rows.select("ticker").distinct(), "ticker", "left_anti")
+    published = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
+    files = published.select("ticker", F.col("_metadata.file_path").alias("file")).join(gone, "ticker", "left_semi")
+    for row in files.select(F.regexp_extract("file", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect():
+        # Spark gives the folder as a URI, in which the folder's own escapes are escaped again.
+        rows.limit(0).drop("ticker").write.mode("overwrite").parquet(unquote(row.folder))
+
+
 def load_all(spark: SparkSession, path: str, schema=ENRICHED_BARS) -> DataFrame:
     """Read the whole dataset; files whose names do not end in .parquet are ignored."""
     cols = [f.name for f in schema.fields]
@@ -51,8 +69,7 @@ def load_all(spark: SparkSession, path: str, schema=ENRICHED_BARS) -> DataFrame:
 def load_ticker(spark: SparkSession, ticker: str | None, path: str, schema=ENRICHED_BARS) -> DataFrame:
     """Read one ticker's folder; an empty or missing name loads everything.
 
-    The filter is on the partition column, so only that folder is listed and
-    read. Raises FileNotFoundError when the ticker has no folder.
+    The filter is on the partition column, so only that folder is read. Raises FileNotFoundError when the ticker has no folder.
     """
     df = load_all(spark, path, schema)
     if not ticker:
@@ -72,7 +89,9 @@ def write_summary_csv(summary: DataFrame, path: str, stamp: str) -> str:
     computed (a shuffle, unlike coalesce, keeps the aggregation parallel).
     """
     stamped = summary.withColumn("updated_at", F.lit(stamp))
-    stamped.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    stamped.repartition(1).write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return path
 
 

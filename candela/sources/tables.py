@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.schema import QUOTE_FEED, TABLE_SCHEMAS
+from candela.schema import QUOTE_FEED, TABLE_SCHEMAS, require_bar_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,6 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def quote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed bar feed. Fails if its files lack a required column, which the declared schema would read as NULL."""
+    require_bar_columns(spark.read.parquet(table_path(data_dir, "quote_feed")).columns)
     return read_table(spark, data_dir, "quote_feed")
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from candela.config import DEFAULT_AS_OF, DEFAULT_PERIOD
 from candela.functions import is_blank_bar, nan_to_null
+from candela.operators import quality
 from candela.operators.joins import join_small
 from candela.operators.selection import coerce_types
 from candela.plans.daily import daily_input, enrich
-from candela.schema import QUOTE_FEED
+from candela.schema import CLEAN_BARS, QUOTE_FEED
 from candela.sources import store
 
 
@@ -40,8 +41,10 @@ def _run(writer, checkpoint: str):
     return query
 
 
-# What the landed history keeps of each feed row: enough to redo cleaning.
-HISTORY_COLUMNS = ["seq", "delivery_id", "Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
+# What the history keeps of each bar: enough to choose the newest delivery and to fill gaps again.
+HISTORY = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()), *CLEAN_BARS.fields, T.StructField("batch", T.LongType())]
+)
 
 TYPED_STREAM_COLUMNS = ["seq", "delivery_id", "Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
 
@@ -78,14 +81,24 @@ def _overwrite_sink(path: str):
     return write
 
 
+def _changes_sink(path: str):
+    """Write the keys that a batch changed into the batch's own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+    return write
+
+
 def streaming_coverage(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Running per-ticker delivery counts, kept in Spark's state store.
 
     Two checkpointed streaming aggregations run over the same files: counts
     per (ticker, delivery) and presence per (ticker, Date), which give the
-    distinct deliveries and bars without keeping sets per ticker. Their
-    complete results are rewritten after each batch, so the folders always
-    hold the latest state and a replayed batch rewrites the same rows.
+    distinct deliveries and bars without keeping sets per ticker. Each batch
+    writes only the keys it changed, in a folder of its own that a replay
+    rewrites; readers take the newest state of each key.
     """
     rows = stream.where(F.col("ticker").isNotNull())
     pairs = rows.groupBy("ticker", "delivery_id").agg(
@@ -94,14 +107,15 @@ def streaming_coverage(stream: DataFrame, out_path: str, checkpoint: str) -> Non
         F.max("seq").alias("last_seq"),
     )
     bars = rows.where(_not_blank() & F.col("Date").isNotNull()).groupBy("ticker", "Date").agg(F.count(F.lit(1)).alias("n"))
-    _run(pairs.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(f"{out_path}/pairs")), f"{checkpoint}/pairs")
-    _run(bars.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(f"{out_path}/bars")), f"{checkpoint}/bars")
+    _run(pairs.writeStream.outputMode("update").foreachBatch(_changes_sink(f"{out_path}/pairs")), f"{checkpoint}/pairs")
+    _run(bars.writeStream.outputMode("update").foreachBatch(_changes_sink(f"{out_path}/bars")), f"{checkpoint}/bars")
 
 
 def read_coverage(spark: SparkSession, out_path: str) -> DataFrame:
     """The coverage table from the state written by `streaming_coverage`."""
-    pairs = spark.read.parquet(f"{out_path}/pairs")
-    bars = spark.read.parquet(f"{out_path}/bars")
+    newest = [F.max_by(F.col(c), F.col("batch")).alias(c) for c in ("rows", "blank_rows", "last_seq")]
+    pairs = spark.read.parquet(f"{out_path}/pairs").groupBy("ticker", "delivery_id").agg(*newest)
+    bars = spark.read.parquet(f"{out_path}/bars").select("ticker", "Date").distinct()
     per = pairs.groupBy("ticker").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("blank_rows").cast("bigint").alias("blank_rows"),
@@ -154,45 +168,38 @@ def refresh_on_arrival(
 ) -> None:
     """Keep the published dataset current as bar files land.
 
-    Each micro-batch (1) stores its rows, with their landing time, in the
-    landed history under ticker and batch-id folders, (2) finds the tickers it
-    touched after the run's filters, and (3) recomputes those tickers over
-    their whole landed history with the newest-delivery rule and replaces
-    their partitions. Reading the history for the touched tickers prunes the
-    other tickers' folders. A replayed batch overwrites only its own batch
-    folders, so no row is applied twice.
+    Each micro-batch (1) stores the newest delivery's row of each of its bars,
+    with the landing time, in a history with one folder per batch, (2) finds
+    the tickers it touched after the run's filters, and (3) recomputes those
+    tickers over their whole history with the same rule and replaces their
+    partitions. The newest of each batch's newest is the newest of all, so
+    copies are dropped before any row is shuffled. The history is sorted by
+    ticker, which lets Parquet skip other tickers. A replayed batch overwrites
+    only its own folder, so no row is applied twice.
     """
     landing = deliveries.select("delivery_id", "landed_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = join_small(batch.select(*HISTORY_COLUMNS), landing, "delivery_id", "left")
-        rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows = quality.prepare_raw(join_small(batch, landing, "delivery_id", "left"))
+        winners = quality.dedup_newest(rows).withColumn("batch", F.lit(batch_id).cast("bigint"))
         (
-            rows.repartition("ticker")
+            winners.select(*HISTORY.fieldNames()).repartitionByRange("ticker", "Date")
+            .sortWithinPartitions("ticker", "Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ticker", "batch")
+            .partitionBy("batch")
             .parquet(history_path)
         )
-        touched = (
-            daily_input(rows.where(_not_blank()), universe, as_of, period, watchlist)
-            .where(F.col("ticker").isNotNull())
-            .select("ticker")
-            .distinct()
-        )
+        history = daily_input(read_history(spark, history_path), universe, as_of, period, watchlist)
+        touched = history.where(F.col("batch") == batch_id).select("ticker").distinct().checkpoint()
         if touched.isEmpty():
             return
-        history = read_history(spark, history_path)
-        mine = join_small(daily_input(history, universe, as_of, period, watchlist), touched, "ticker", "left_semi")
-        store.publish_dataset(enrich(mine, newest_delivery=True), dataset_path, mode="overwrite", dynamic=True)
+        mine = join_small(history, touched, "ticker", "left_semi")
+        store.replace_tickers(spark, enrich(mine, newest_delivery=True), touched, dataset_path)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The landed history written by `refresh_on_arrival`: bar columns, landing time, batch id."""
-    schema = T.StructType(
-        [QUOTE_FEED[c] for c in HISTORY_COLUMNS if c != "ticker"]
-        + [T.StructField("landed_at", T.TimestampNTZType()), T.StructField("ticker", T.StringType()), T.StructField("batch", T.LongType())]
-    )
-    return spark.read.schema(schema).parquet(history_path)
+    """The history written by `refresh_on_arrival`: each batch's newest typed row of every bar, and the batch id."""
+    return spark.read.schema(HISTORY).parquet(history_path)

@@ -74,3 +74,15 @@ def test_union_feeds_aligns_columns(spark):
     assert len(rows) == 4
     assert rows[(9, 7, None)].adj_close == 2.5
     assert rows[(2, None, 2)].Close == 5.5 and rows[(2, None, 2)].adj_close is None
+
+
+def test_long_quoted_lines_and_a_stray_quote(spark):
+    """Lines made up for the test: 100,000 quoted characters, and a quote only at the end of the last field."""
+    header = "Date,Open,High,Low,Close,Volume,ticker"
+    long = "2026-01-05," + ",".join(f'"{n},5"' for n in range(5)) + ',"' + "x," * 50_000 + '"'
+    stray = '2026-01-05,1,2,1,2,10,AB"'
+    rows = [(1, 1, header), (1, 2, long), (1, 3, stray), (1, 4, ",".join(['"a,b"'] * 20_000))]
+    lines = spark.createDataFrame(rows, "delivery_id bigint, line_no int, line string")
+    parsed = {r.line_no: (r.Open, r.ticker) for r in landed_csv.ingest_landed_csv(lines).collect()}
+    assert parsed == {2: ("0,5", "x," * 50_000), 3: ("1", 'AB"')}
+    assert [(r.line_no, r.reason) for r in landed_csv.csv_quarantine(lines).collect()] == [(4, "field_count")]

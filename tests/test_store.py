@@ -9,10 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from candela import queries
 from candela.operators import indicators, reports
 from candela.plans import daily, refresh
 from candela.schema import ENRICHED_BARS
-from candela.sources import store
+from candela.sources import store, tables
+from helpers import data_dir
 
 BARS = "Date timestamp_ntz, Open double, High double, Low double, Close double, Volume bigint, ticker string"
 AWKWARD = ["0700", "^BVSP", "BRL=X", "PETR4.SA", "a b"]
@@ -189,3 +191,31 @@ def test_refresh_through_a_first_arrival_store_equals_batch(spark):
     assert got == want
     closes = {r.Date: r.Close for r in store.load_ticker(spark, "A", path).collect()}
     assert closes[d(0)] == 99.0 and closes[d(9)] == 50.0
+
+
+def test_feed_files_without_a_required_column_fail(spark):
+    base = tempfile.mkdtemp(prefix="candela-feed-", dir="/tmp")
+    tables.quote_feed(spark, data_dir("sf0.001")).drop("Low", "Volume").write.parquet(f"{base}/quote_feed.parquet")
+    with pytest.raises(ValueError, match="Low, Volume"):
+        queries.clean_bars(spark, base)
+
+
+def test_summary_keeps_spaces_in_tickers(spark):
+    path = tempfile.mkdtemp(prefix="candela-summary-", dir="/tmp") + "/summary"
+    summary = reports.ticker_summary(queries.add_indicators(spark, data_dir("sf0.001"))).limit(1)
+    spaced = summary.withColumn("ticker", F.lit(" A "))
+    store.write_summary_csv(spaced, path, "2026-01-01T00:00:00")
+    assert [r.ticker for r in store.read_summary_csv(spark, path).collect()] == [" A "]
+
+
+def test_a_touched_ticker_without_rows_is_no_longer_published(spark):
+    path = tempfile.mkdtemp(prefix="candela-gone-", dir="/tmp") + "/dataset"
+    bars = queries.add_indicators(spark, data_dir("sf0.001"))
+    store.publish_dataset(bars, path)
+    names = sorted(r.ticker for r in bars.select("ticker").distinct().collect())
+    gone, kept = "^XBR50", next(x for x in names if x != "^XBR50")
+    touched = spark.createDataFrame([(gone,), (kept,), ("never seen",)], "ticker string")
+    store.replace_tickers(spark, store.load_ticker(spark, kept, path), touched, path)
+    assert sorted(r.ticker for r in store.load_all(spark, path).select("ticker").distinct().collect()) == [x for x in names if x != gone]
+    with pytest.raises(FileNotFoundError):
+        store.load_ticker(spark, gone, path)

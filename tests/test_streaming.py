@@ -118,3 +118,24 @@ def test_newest_rule_differs_from_first_arrival(spark):
     first = {(r.ticker, r.Date): r.Close for r in quality.clean(landed).collect()}
     newest = {(r.ticker, r.Date): r.Close for r in quality.clean(landed, newest_delivery=True).collect()}
     assert first[("A", day(1))] == 10.5 and newest[("A", day(1))] == 12.0
+
+
+def test_refresh_on_arrival_withdraws_a_ticker_that_loses_its_prices(spark):
+    """The newer delivery, made up for the test, has no `Low` for A's only bar."""
+    base = landing(spark)
+    universe = spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string")
+    dataset, history, ck = f"{base}/dataset", f"{base}/history", f"{base}/ck"
+    batches = [
+        [(1, 1, day(0), "10", 11.0, 9.0, 10.0, "1", "A", None, None), (2, 1, day(0), "20", 21.0, 19.0, 20.0, "1", "B", None, None)],
+        [(3, 2, day(0), "10", 11.0, None, 10.0, "1", "A", None, None)],
+    ]
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, QUOTE_FEED).coalesce(1).write.parquet(f"{base}/landing/file{number}")
+        feeds.refresh_on_arrival(spark, read_stream_folder(spark, base), deliveries(spark), universe, history, dataset, ck)
+    assert [r.ticker for r in store.load_all(spark, dataset).collect()] == ["B"]
+
+
+def test_newest_delivery_is_a_hash_aggregate(spark):
+    landed = quality.prepare_raw(all_rows(spark).join(deliveries(spark), "delivery_id", "left"))
+    plan = quality.dedup_newest(landed)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
