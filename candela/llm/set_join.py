@@ -36,6 +36,7 @@ COMMON_LIMIT = 1 << 20
 
 # In so many turns each entry of a list is compared with so many others, before all that may still link are.
 TURNS, NEIGHBOURS = 3, 4
+SKETCH_BITS = 512
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -58,6 +59,15 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of SKETCH_BITS groups of hashes, whether the set has an odd number of them; packed into integers.
+
+    One element more or less flips one bit, so two sets differ in at least as many elements as sketches do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -66,7 +76,7 @@ def _measure(words: int):
     """Rows that describe one document's set, and rows with counts of shingles that repeat."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-         ("light", pa.list_(pa.int64())), ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+         ("sketch", pa.list_(pa.int64())), ("light", pa.list_(pa.int64())), ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
     )
 
     def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -79,10 +89,11 @@ def _measure(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, seen, held = [], set(), 0
         for part in (part for batch in batches for part in slices(batch)):
-            sizes, ids, light = [], [], []
+            sizes, ids, sketches, light = [], [], [], []
             for shingles in shingle_sets(part.column("text"), words):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
+                sketches.append(_sketch(shingles) if len(shingles) else None)
                 light.append(_signed(shingles) if 0 < len(shingles) <= LIGHT_LIMIT else None)
                 if len(shingles) and ids[-1] not in seen:
                     seen.add(ids[-1])
@@ -91,7 +102,7 @@ def _measure(words: int):
             none = [None] * len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash")]
-                + [pa.array(x, f.type) for x, f in zip([sizes, ids, light, none, none], list(schema)[2:])],
+                + [pa.array(x, f.type) for x, f in zip([sizes, ids, sketches, light, none, none], list(schema)[2:])],
                 schema=schema,
             )
             if held > COUNTED_TOGETHER:
@@ -215,17 +226,23 @@ def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words
         "key long, set_id long, size long, place long",
     ).dropDuplicates(["key", "set_id"])
     listed = Window.partitionBy("key")
-    shared = saved(entries.withColumn("others", F.count("*").over(listed)).where("others > 1").drop("others"))
+    sketches = sets.where("set_id is not null").select("set_id", "sketch").distinct()
+    shared = entries.withColumn("others", F.count("*").over(listed)).where("others > 1").drop("others")
+    shared = saved(shared.join(sketches, "set_id"))
 
     def possible(a: Column, b: Column) -> Column:
-        # Behind the first element that a pair shares, both sets must still hold the rest of the overlap.
+        # Behind the first element that a pair shares, both sets must still hold the rest of the overlap,
+        # and their sketches must not show more differences than the similarity leaves.
         rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
+        bits = F.zip_with(a["sketch"], b["sketch"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        apart = F.aggregate(bits, F.lit(0), lambda total, one: total + one)
         return (
             (a["set_id"] != b["set_id"]) & (percent * F.greatest(a["size"], b["size"]) <= 100 * F.least(a["size"], b["size"]))
             & ((100 + percent) * rest >= percent * (a["size"] + b["size"]))
+            & ((100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"]))
         )
 
-    entry = F.struct("set_id", "size", "place")
+    entry = F.struct("set_id", "size", "place", "sketch")
     pair = (F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
     near = saved(shared.limit(0).select(F.col("set_id").alias("node"), F.col("set_id").alias("component")))
 
@@ -256,7 +273,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     rows = saved(
         documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
             _measure(words),
-            "doc_id long, text_hash long, n_shingles long, set_id long, light array<long>, common array<long>, times array<long>",
+            "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>, light array<long>, common array<long>, times array<long>",
         )
     )
     sets = rows.where("n_shingles is not null").drop("common", "times")
