@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from candela.session import checkpoint_root
 
+LINKS_PER_TASK = 200_000
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that later steps reread them."""
@@ -23,6 +25,11 @@ def small_side(df: DataFrame, numbers: str | int = 4, most: int = 8_000_000) ->
     return F.broadcast(df) if held <= most else df
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return links.select(F.inline(F.array(there, back)))
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """For each node, its smallest neighbour or itself."""
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -36,24 +43,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hangs a node's larger neighbours, then its smaller ones, on the smallest
     of them. The table never outgrows the links, and the number of rounds
-    grows with the logarithm of the longest chain.
+    grows with the logarithm of the longest chain. Links are few beside the data they come from,
+    so the rounds use as many tasks as the links need, not as many as a shuffle of the data.
     """
     tree = saved(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    seen = None
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, tree.count() // LINKS_PER_TASK)
+    tree, seen = tree.coalesce(tasks), None
     while True:
-        both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        tree = (
-            both.where("b > a").join(_nearest(both), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        ).distinct()
-        down = tree.join(_nearest(tree), "a")
-        tree = saved(
-            down.select("a", F.col("least").alias("b"))
-            .unionByName(down.select(F.col("b").alias("a"), F.col("least").alias("b")))
-            .where("a != b")
-            .distinct()
-        )
+        both = _both_ways(tree)
+        up = both.where("b > a").join(_nearest(both), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        down = up.join(_nearest(up), "a")
+        hung = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        tree = saved(down.select(F.inline(hung)).where("a != b").distinct().coalesce(tasks))
         state = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return tree.select(F.col("a").alias("node"), F.col("b").alias("component"))

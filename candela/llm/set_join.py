@@ -34,8 +34,8 @@ COUNTED_TOGETHER = 4_000_000
 # At most so many common shingles are sent to the tasks (16 bytes each).
 COMMON_LIMIT = 1 << 20
 
-# In so many turns each entry of a list is compared with so many others, before all that may still link are.
-TURNS, NEIGHBOURS = 3, 4
+# Each entry of a list is first compared with so many others, before all that may still link are.
+NEIGHBOURS = 8
 SKETCH_BITS = 512
 
 
@@ -207,8 +207,8 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, p
 def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words: int, percent: int) -> DataFrame:
     """The groups of different shingle sets that links connect, as node and component.
 
-    First each list entry is compared with a few neighbours of other groups only, in a random order of each list.
-    A few such turns join most of a group of near copies. Then all pairs that may link and are not yet in one group are compared.
+    First each list entry is compared with a few neighbours only, in a random order of each list. That joins
+    most of a group of near copies. Then all pairs that may link and are not yet in one group are compared.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
@@ -244,20 +244,15 @@ def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words
 
     entry = F.struct("set_id", "size", "place", "sketch")
     pair = (F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-    near = saved(shared.limit(0).select(F.col("set_id").alias("node"), F.col("set_id").alias("component")))
-
-    def placed() -> DataFrame:
-        found = shared.join(near, F.col("set_id") == F.col("node"), "left")
-        return found.select("key", F.coalesce("component", "set_id").alias("component"), entry.alias("a"))
-
-    for turn in range(TURNS):
-        order = listed.orderBy(F.xxhash64(F.lit(turn), "key", "a.set_id"))
-        behind = F.array(*(F.lag(F.struct("a", "component"), step).over(order) for step in range(1, NEIGHBOURS + 1)))
-        apart = F.filter("behind", lambda x: (x["component"] != F.col("component")) & possible(F.col("a"), x["a"]))
-        neighbours = placed().withColumn("behind", behind).select("a", F.explode(apart).alias("x")).select("a", F.col("x.a").alias("b"))
-        found = _verified(texts, sets, neighbours.select(*pair).distinct(), words, percent)
-        near = connected_components(found.unionByName(near.toDF("a", "b")))
-    rest = placed().toDF("key", "left", "a").join(placed().toDF("key", "right", "b"), "key").where("left < right").where(possible(F.col("a"), F.col("b")))
+    order = listed.orderBy(F.xxhash64("key", "set_id"))
+    behind = F.array(*(F.lag(entry, step).over(order) for step in range(1, NEIGHBOURS + 1)))
+    neighbours = (
+        shared.select(entry.alias("a"), behind.alias("behind"))
+        .select("a", F.explode(F.filter("behind", lambda x: possible(F.col("a"), x))).alias("b"))
+    )
+    near = connected_components(_verified(texts, sets, neighbours.select(*pair).distinct(), words, percent))
+    placed = shared.join(near, F.col("set_id") == F.col("node"), "left").select("key", F.coalesce("component", "set_id"), entry)
+    rest = placed.toDF("key", "left", "a").join(placed.toDF("key", "right", "b"), "key").where("left < right").where(possible(F.col("a"), F.col("b")))
     links = _verified(texts, sets, rest.select(*pair).distinct(), words, percent)
     return connected_components(links.unionByName(near.toDF("a", "b")))
 
