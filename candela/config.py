@@ -1,5 +1,7 @@
 """Column names and default parameters shared by all operators."""
 
+import dataclasses
+
 # The seven columns of a bar, in the fixed order every clean table uses.
 BAR_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
 PRICE_COLUMNS = ["Open", "High", "Low", "Close"]
@@ -53,3 +55,24 @@ def indicator_columns(sma_short: int = SMA_SHORT, sma_long: int = SMA_LONG, rsi_
 
 
 ENRICHED_COLUMNS = BAR_COLUMNS + indicator_columns()
+
+
+@dataclasses.dataclass(frozen=True)
+class Windows:
+    """The indicator windows of a run, in rows. Column names follow them, as in sma_20."""
+
+    sma_short: int = SMA_SHORT
+    sma_long: int = SMA_LONG
+    rsi_window: int = RSI_WINDOW
+    bb_window: int = BOLLINGER_WINDOW
+
+    @property
+    def enriched_columns(self) -> list[str]:
+        """The columns of the published dataset."""
+        return BAR_COLUMNS + indicator_columns(self.sma_short, self.sma_long, self.rsi_window)
+
+    @property
+    def summary_columns(self) -> list[str]:
+        """The columns whose latest values the summary gives."""
+        averages = [f"rsi_{self.rsi_window}", f"sma_{self.sma_short}", f"sma_{self.sma_long}"]
+        return ["Close", "daily_return", "cumulative_return", "Volume", "volume_ratio", *averages, "golden_cross", "death_cross"]

@@ -11,23 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.config import ABNORMAL_VOLUME_RATIO, RSI_OVERBOUGHT, RSI_OVERSOLD, SIGNAL_COLUMNS, TRAILING_DAYS
+from candela.config import ABNORMAL_VOLUME_RATIO, RSI_OVERBOUGHT, RSI_OVERSOLD, SIGNAL_COLUMNS, TRAILING_DAYS, Windows
 from candela.functions import drop_suffix, last_valid, running, safe_divide, whole_series
 from candela.operators.joins import join_small
 from candela.session import checkpoint_root
 
-SUMMARY_COLUMNS = [
-    "Close",
-    "daily_return",
-    "cumulative_return",
-    "Volume",
-    "volume_ratio",
-    "rsi_14",
-    "sma_20",
-    "sma_50",
-    "golden_cross",
-    "death_cross",
-]
+SUMMARY_COLUMNS = Windows().summary_columns
 
 SNAPSHOT_COLUMNS = [
     "Close",

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.config import BAR_COLUMNS, DEFAULT_AS_OF, DEFAULT_PERIOD, ENRICHED_COLUMNS
-from candela.operators import audits, indicators, quality, reports, selection
+from candela.config import BAR_COLUMNS, DEFAULT_AS_OF, DEFAULT_PERIOD, ENRICHED_COLUMNS, Windows
+from candela.operators import audits, calendar, indicators, quality, reports, selection
 from candela.plans import analysis, daily, refresh
+from candela.schema import enriched_bars
 from candela.session import scratch_path
 from candela.sources import landed_csv as csv_source
 from candela.sources import store, tables, wide
@@ -32,6 +33,8 @@ SUMMARY_STAMP = "2026-12-31T21:30:00.000000"
 # The benchmark index: the ticker the panel and single-ticker reads show.
 PANEL_TICKER = "^XBR50"
 LATE_DAYS = 7
+# Shorter windows than usual, for signals that react sooner.
+FAST_WINDOWS = Windows(sma_short=10, sma_long=30, rsi_window=7, bb_window=10)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +156,16 @@ def jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.jump_causes(_clean(spark, data_dir))
 
 
+def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule of a sound market bar that a clean bar breaks."""
+    return calendar.rule_violations(_clean(spark, data_dir))
+
+
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges of trading days that a ticker lacks, to request again."""
+    return calendar.missing_ranges(_clean(spark, data_dir))
+
+
 def unfillable_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers cleaning removes, with the price columns they lack."""
     return audits.unfillable_tickers(_deduped(spark, data_dir))
@@ -252,6 +265,11 @@ def adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.add_indicators(quality.clean(_feed(spark, data_dir), adjust=True)).select(*ENRICHED_COLUMNS)
 
 
+def weekly_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars with all indicators and signals, for decisions on a longer horizon."""
+    return indicators.add_indicators(calendar.weekly_bars(_clean(spark, data_dir))).select(*ENRICHED_COLUMNS)
+
+
 def signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal that fired in the history."""
     return reports.signal_events(_enriched(spark, data_dir))
@@ -411,15 +429,24 @@ def publish_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily run over the broad watchlist; returns the published dataset."""
+def _daily_run(spark: SparkSession, data_dir: str, windows: Windows) -> DataFrame:
     dataset, summary = scratch_path(spark, "dataset"), scratch_path(spark, "summary")
     result = daily.run_daily(
-        spark, _feed(spark, data_dir), tables.universe(spark, data_dir), dataset, summary, AS_OF, PERIOD, FEED_WATCHLIST, SUMMARY_STAMP
+        spark, _feed(spark, data_dir), tables.universe(spark, data_dir), dataset, summary, AS_OF, PERIOD, FEED_WATCHLIST, SUMMARY_STAMP, windows
     )
     if result.status != "success":
         raise RuntimeError(f"daily run failed: {result.message}")
-    return store.load_all(spark, dataset)
+    return store.load_all(spark, dataset, enriched_bars(windows))
+
+
+def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run over the broad watchlist; returns the published dataset."""
+    return _daily_run(spark, data_dir, Windows())
+
+
+def custom_window_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run with shorter indicator windows; returns the published dataset."""
+    return _daily_run(spark, data_dir, FAST_WINDOWS)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -612,6 +612,51 @@ UNION_FEEDS = _with(
 )
 
 
+CLEAN_STEPS = [*typed_ctes(), dedup_first_cte(), *clean_ctes()]
+
+WEEKLY_MARKET_RUN = _with(
+    [
+        *CLEAN_STEPS,
+        """counted AS (SELECT *, date_trunc('week', Date) AS week FROM clean WHERE Date IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY ticker, CAST(Date AS DATE) ORDER BY Date) = 1)""",
+        """weekly AS (SELECT CAST(week AS TIMESTAMP) AS Date, arg_min(Open, Date) AS Open, max(High) AS High, min(Low) AS Low,
+            arg_max(Close, Date) AS Close, CAST(sum(Volume) AS BIGINT) AS Volume, ticker FROM counted GROUP BY ticker, week)""",
+        *enrich_ctes("weekly"),
+    ],
+    f"SELECT {ENRICHED_COLUMNS} FROM enriched",
+)
+
+BAR_RULE_VIOLATIONS = _with(
+    [*CLEAN_STEPS, "b AS (SELECT *, count(*) OVER (PARTITION BY ticker, CAST(Date AS DATE)) AS n FROM clean)"],
+    " UNION ALL ".join(
+        f"SELECT ticker, Date, '{name}' AS rule FROM b WHERE {rule}"
+        for name, rule in {
+            "high_below_low": "High < Low",
+            "open_outside_range": "Open NOT BETWEEN Low AND High",
+            "close_outside_range": "Close NOT BETWEEN Low AND High",
+            "price_not_positive": "Open <= 0 OR High <= 0 OR Low <= 0 OR Close <= 0",
+            "negative_volume": "Volume < 0",
+            "no_date": "Date IS NULL",
+            "weekend": "isodow(Date) > 5",
+            "repeated_day": "Date IS NOT NULL AND n > 1",
+        }.items()
+    ),
+)
+
+# Every ticker against every trading day between its first and last bar.
+BACKFILL_REQUESTS = _with(
+    [
+        *CLEAN_STEPS,
+        "held AS (SELECT DISTINCT ticker, CAST(Date AS DATE) AS day FROM clean WHERE Date IS NOT NULL)",
+        "trading AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM held WHERE isodow(day) < 6))",
+        "span AS (SELECT ticker, min(day) AS first, max(day) AS last FROM held GROUP BY ticker)",
+        """missing AS (SELECT ticker, day, n - row_number() OVER (PARTITION BY ticker ORDER BY n) AS run
+            FROM span JOIN trading ON day > first AND day < last ANTI JOIN held USING (ticker, day))""",
+    ],
+    "SELECT ticker, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days FROM missing GROUP BY ticker, run",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the landed tables."""
     return {
@@ -629,6 +674,9 @@ def oracle_queries() -> dict[str, str]:
         "sort_bars": SORT_BARS,
         "flag_jumps": FLAG_JUMPS,
         "jump_audit": JUMP_AUDIT,
+        "weekly_market_run": WEEKLY_MARKET_RUN,
+        "bar_rule_violations": BAR_RULE_VIOLATIONS,
+        "backfill_requests": BACKFILL_REQUESTS,
         "jump_causes": JUMP_CAUSES,
         "stale_tickers": STALE_TICKERS,
         "unfillable_tickers": UNFILLABLE_TICKERS,

@@ -6,7 +6,7 @@ TIMESTAMP_NTZ and the string partition column `ticker`.
 
 from pyspark.sql import types as T
 
-from candela.config import BAR_COLUMNS
+from candela.config import BAR_COLUMNS, SIGNAL_COLUMNS, Windows
 
 QUOTE_FEED = T.StructType(
     [
@@ -66,29 +66,24 @@ CLEAN_BARS = T.StructType(
     ]
 )
 
-ENRICHED_BARS = T.StructType(
-    CLEAN_BARS.fields
-    + [T.StructField(c, T.DoubleType()) for c in ["sma_20", "sma_50", "rsi_14", "bb_upper", "bb_mid", "bb_lower", "bb_pct", "daily_return", "cumulative_return"]]
-    + [T.StructField("volume_sma_20", T.LongType()), T.StructField("volume_ratio", T.DoubleType())]
-    + [T.StructField(c, T.BooleanType()) for c in ["golden_cross", "death_cross", "rsi_oversold", "rsi_overbought"]]
-)
 
-SUMMARY = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("Close", T.DoubleType()),
-        T.StructField("daily_return", T.DoubleType()),
-        T.StructField("cumulative_return", T.DoubleType()),
-        T.StructField("Volume", T.LongType()),
-        T.StructField("volume_ratio", T.DoubleType()),
-        T.StructField("rsi_14", T.DoubleType()),
-        T.StructField("sma_20", T.DoubleType()),
-        T.StructField("sma_50", T.DoubleType()),
-        T.StructField("golden_cross", T.BooleanType()),
-        T.StructField("death_cross", T.BooleanType()),
-        T.StructField("updated_at", T.StringType()),
-    ]
-)
+def _fields(names: list[str]) -> list[T.StructField]:
+    kinds = {f.name: f.dataType for f in CLEAN_BARS} | {"volume_sma_20": T.LongType()} | dict.fromkeys(SIGNAL_COLUMNS, T.BooleanType())
+    return [T.StructField(name, kinds.get(name, T.DoubleType())) for name in names]
+
+
+def enriched_bars(windows: Windows = Windows()) -> T.StructType:
+    """The published dataset of a run with these indicator windows."""
+    return T.StructType(_fields(windows.enriched_columns))
+
+
+def summary(windows: Windows = Windows()) -> T.StructType:
+    """The summary CSV of a run with these indicator windows."""
+    return T.StructType(_fields(["ticker", *windows.summary_columns]) + [T.StructField("updated_at", T.StringType())])
+
+
+ENRICHED_BARS = enriched_bars()
+SUMMARY = summary()
 
 TABLE_SCHEMAS = {
     "quote_feed": QUOTE_FEED,

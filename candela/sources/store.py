@@ -95,6 +95,6 @@ def write_summary_csv(summary: DataFrame, path: str, stamp: str) -> str:
     return path
 
 
-def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_summary_csv(spark: SparkSession, path: str, schema=SUMMARY) -> DataFrame:
     """Read a summary written by `write_summary_csv` with its declared types."""
-    return spark.read.schema(SUMMARY).option("header", True).option("pathGlobFilter", "*.csv").csv(path)
+    return spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv").csv(path)

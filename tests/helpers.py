@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,6 +34,9 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        # DuckDB gives a date column as timestamps.
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return v.item()
     return v
