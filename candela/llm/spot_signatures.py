@@ -1,7 +1,8 @@
 """Document fingerprints from content words that follow common words (spot signatures).
 
-Boilerplate such as menus and link lists has few articles and prepositions, so chains that start at them
-describe a document's prose. All work is done by column expressions.
+Chains that start at articles and prepositions describe prose, and a small edit changes few of them. Stretches
+without such words are described by their runs of words. Every signature depends on a few neighbouring words
+only, so equal parts of two texts have equal signatures. All work is done by column expressions.
 """
 
 from __future__ import annotations
@@ -21,34 +22,45 @@ ANCHORS = (
     "al como con del el ella en entre era es esta este fue la las lo los más no para pero por se sin su sus un una y"
 ).split()
 CHAIN = 3
-# Texts with fewer chains are described by their single words instead.
-LEAST_CHAINS = 5
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
     """The sorted distinct signatures of a whole text, as integers.
 
     A signature is the run of `chain` content words that begins right after a common word and skips further
-    common words. A text with very few of them has a signature for each word instead; null counts as empty.
+    common words. In a stretch where none began at the last `chain` - 1 content words, one begins at each. From the
+    third in a row on, common words are content too. A text without content has one signature; null counts as empty.
     """
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    common = F.lit(0).cast("long")
-    codes = F.transform(words, lambda word: F.when(word.isin(anchors), common).otherwise(F.xxhash64(word).bitwiseOR(F.lit(1))))
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
-    def content(codes: Column) -> Column:
-        # A content word after a common one is negative, any other positive.
-        signed = F.transform(
-            codes, lambda code, at: F.when((at > 0) & (F.get(codes, at - 1) == 0), -F.shiftrightunsigned(code, 1)).otherwise(F.shiftrightunsigned(code, 1))
+    def code_of(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 1).bitwiseOR(F.lit(1))
+
+    # The code of a common word is negative, that of any other positive.
+    codes = F.transform(words, lambda word: F.when(word.isin(anchors), -code_of(word)).otherwise(code_of(word)))
+
+    def skipped(codes: Column) -> Column:
+        # Common words become 0, but for those behind two others.
+        return F.transform(
+            codes, lambda code, at: F.when(code > 0, code).when((F.get(codes, at - 1) < 0) & (F.get(codes, at - 2) < 0), -code).otherwise(F.lit(0))
         )
-        return F.filter(signed, lambda code: code != 0)
+
+    def content(codes: Column) -> Column:
+        # A content word after a common one is negative, any other positive. The equal numbers before the first
+        # word give it runs of its own, so that texts of a few words also share what is equal.
+        signed = F.transform(codes, lambda code, at: F.when(F.get(codes, at - 1) == 0, -code).otherwise(code))
+        return F.concat(F.array(*[F.lit(1).cast("long")] * (chain - 1)), F.filter(signed, lambda code: code != 0))
+
+    def begins(found: Column, at: Column) -> Column:
+        before = F.least(F.lit(1), *(F.signum(F.get(found, at - step)) for step in range(1, chain)))
+        return (F.get(found, at) < 0) | (before > 0)
 
     def chains(found: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(found) - chain, F.lit(0)))
-        starts = F.filter(places, lambda at: F.get(found, at) < 0)
-        return F.transform(starts, lambda at: F.hash(*(F.abs(F.get(found, at + step)) for step in range(chain))))
+        starts = F.filter(F.sequence(F.lit(0), F.size(found) - chain), lambda at: begins(found, at))
+        runs = F.transform(starts, lambda at: F.hash(*(F.abs(F.get(found, at + step)) for step in range(chain))))
+        return F.when(F.size(found) >= chain, runs).otherwise(F.array(F.hash(words)))
 
-    spotted = bound(codes, lambda codes: bound(content(codes), chains))
-    found = bound(spotted, lambda found: F.when(F.size(found) >= LEAST_CHAINS, found).otherwise(F.transform(words, lambda word: F.hash(word))))
+    found = bound(codes, lambda codes: bound(skipped(codes), lambda codes: bound(content(codes), chains)))
     return F.array_sort(F.array_distinct(found))
 
 

@@ -104,6 +104,15 @@ def test_fingerprints_follow_changes(spark):
     assert alike == 1.0
 
 
+def test_fingerprints_follow_changes_between_kinds_of_text(spark):
+    # Made-up texts: word lists whose last quarter is replaced by prose, a few words, and common words alone.
+    listed = [f"item{n}" for n in range(60)]
+    prose = " ".join(f"the quick{n} brown fox" for n in range(5))
+    pairs = [(" ".join(listed), " ".join(listed[:45]) + " " + prose), ("red green blue grey", "red green blue of white"), ("to be or as to be by", "to be or as to be end")]
+    signed = spark.createDataFrame(pairs, "a string, b string").select(*(spot_signatures.signatures(F.col(x)).alias(x) for x in "ab"))
+    assert all(row[0] >= 0.4 for row in signed.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_classifiers_score_unseen_texts(spark):
     chance = random.Random(6)
     plain = ["river", "stone", "walking", "market", "window", "evening", "garden", "letter"]
