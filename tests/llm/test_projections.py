@@ -24,3 +24,14 @@ def test_links_and_groups_equal_all_pairs(spark):
     assert [found[n].component_id for n in range(len(vectors))] == least.tolist()
     assert all(found[n].n_links == 0 and found[n].component_id == n and found[n].kept for n in range(500, 506))
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_crowded_vectors_keep_all_links(spark):
+    # Around one centre almost all pairs have a cosine near 0.9, and few reach 0.95.
+    chance = np.random.default_rng(11)
+    vectors = 1.0 + chance.standard_normal((5000, 64)) / 3
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(n, vector.tolist()) for n, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in similar_vectors(frame).collect()}
+    assert links.sum() > 500 and [found[n] for n in range(len(links))] == links.tolist()
