@@ -15,13 +15,17 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.samples import labelled_sample
+from candela.llm.samples import labelled_sample, remainder
 from candela.llm.wordhash import mix, slices, text_bytes
 
 PROFILE_LENGTH = 300
 # Profiles are learned from about this many texts of each language.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
+# Short texts score less evenly, so beginnings of this many characters count for the least accepted score too.
+SHORT = 10
+# The least accepted score, as a share of what 99 of 100 texts in a known language reach.
+MARGIN = 0.8
 
 
 def small_letters() -> np.ndarray:
@@ -143,7 +147,22 @@ def identify(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return documents.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
 
 
-def in_known_language(documents: DataFrame, profiles: Profiles) -> DataFrame:
-    """The documents whose text has letters and fits a learned language at all; the columns stay as they are."""
+def least_score(labelled: DataFrame) -> float:
+    """The least score of a text in a known language, from labelled texts that the profiles have not seen; 0 without any."""
+    unseen = F.coalesce(remainder("doc_id", 8) == 5, F.lit(False))
+    profiles = learn_profiles(labelled.where(~unseen))
+    sample = labelled_sample(labelled.where(unseen).select("doc_id", "text", "lang"), "lang", TEXTS_PER_LANGUAGE)
+    texts = sample.where(F.col("lang").isin(profiles.languages)).select(F.explode(F.array("text", F.substring("text", 1, SHORT))).alias("text"))
+    usual = identify(texts, profiles).where(F.col("lang_pred") != UNKNOWN).agg(F.percentile("score", 0.01)).first()[0]
+    return MARGIN * (usual or 0.0)
+
+
+def in_known_language(documents: DataFrame, profiles: Profiles, least: float = 0.0) -> DataFrame:
+    """The documents whose text has letters and fits a learned language with at least this score; the columns stay as they are.
+
+    Without any learned language no text can be judged, and all documents stay.
+    """
+    if not profiles.languages:
+        return documents
     found = identify(documents.withColumn("score", F.lit(None)), profiles)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(*documents.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0) & (F.col("score") >= least)).select(*documents.columns)

@@ -91,6 +91,20 @@ def test_languages_of_unseen_texts(spark):
     assert language.in_known_language(documents, profiles).count() == len(rows) + 1  # and the text without id
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    # Made-up sentences in two known languages; the last rows are Polish, random letters and a short clean text.
+    chance = random.Random(9)
+    own = {"en": "the river and the old stone house were quiet in the evening when they came home from the market".split(),
+           "es": "el río y la vieja casa de piedra estaban en silencio por la tarde cuando ellos volvieron del mercado".split()}
+    rows = [(n, " ".join(chance.choices(own[lang], k=40)), lang, None, 0, None) for n, lang in enumerate(list(own) * 60)]
+    odd = ["książki można wypożyczyć pod warunkiem że zostaną zwrócone w ciągu miesiąca", "xqzv kjwpf zzgx vbqk wxyj qqpz fjkx", "the old house"]
+    documents = spark.createDataFrame(rows + [(500 + n, text, None, None, 0, None) for n, text in enumerate(odd)], SCHEMA)
+    kept = language.in_known_language(documents, language.learn_profiles(documents), language.least_score(documents))
+    assert {row.doc_id for row in kept.collect()} == {*range(120), 502}
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert language.in_known_language(unlabelled, language.learn_profiles(unlabelled), language.least_score(unlabelled)).count() == 123
+
+
 def test_fingerprints_follow_changes(spark):
     chance = random.Random(4)
     texts = [" ".join(chance.choice(["the", "of"]) + " " + " ".join(chance.choices("abcdefghijk", k=3)) for _ in range(40)) for _ in range(12)]
