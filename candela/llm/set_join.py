@@ -195,8 +195,9 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, p
     pairs = saved(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    wanted = small_side(saved(wanted.toDF("wanted_id")))
     whole = saved(
-        texts.join(small_side(saved(wanted)), "doc_id", "left_semi")
+        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
         .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
     )
     shared = F.size(F.array_intersect("left", "right"))

@@ -153,3 +153,10 @@ def test_empty_tables(spark):
     assert language.in_known_language(empty, language.learn_profiles(empty)).count() == 0
     for learn, score in ((toxicity.learn_toxicity, toxicity.score_toxicity), (compression.learn_quality, compression.score_quality)):
         assert score(empty, learn(empty.selectExpr("doc_id", "text", "1 as label"))).count() == 0
+
+
+def test_near_copies_without_id_are_one_group(spark):
+    words = [f"word{n}" for n in range(100)]
+    texts = [" ".join(words), " ".join(words[:99] + ["other"])]
+    documents = spark.createDataFrame([(None, text, "en", "s", len(text), None) for text in texts] + [(1, "another text of its own", "en", "s", 23, None)], SCHEMA)
+    assert set_join.one_per_group(documents).count() == 2
