@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm import bpe, chat, compression, language, line_windows, mixture, projections, set_join, toxicity
+from candela.llm import bpe, chat, compression, language, line_windows, mixture, projections, set_join, token_files, toxicity
 from candela.llm.samples import remainder
+from candela.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+# The id that ends each document in the token files.
+END = 2
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +89,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that no other one continues, rendered for training."""
     return chat.render_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in the corpus's token files, and a checksum of its ids as the files hold them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)) as file:
+        files = token_files.write_token_files(_documents(spark, folder), file.read(), scratch_path(spark, "token-files"), END)
+    return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
