@@ -6,7 +6,9 @@ table names them and gives the number of ids before each part, so any token of t
 
 from __future__ import annotations
 
+import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from urllib.parse import urlparse
@@ -28,6 +30,10 @@ REMEMBERED = 300_000
 SLICE_IDS = 1_000_000
 # Stands for a missing doc_id in the file of document ids.
 NO_ID = -(2**63)
+# ASCII letters and digits are 1, other visible ASCII signs but the apostrophe 2.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
+_KIND[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 2
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -38,47 +44,70 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+def piece_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each piece, and for each text the number of its first piece (with a final total).
+
+    White space separates pieces, and so does the border between an ASCII letter or digit and an ASCII sign other
+    than the apostrophe.
+    """
+    starts, ends, _ = word_spans(data, bounds)
+    kind = _KIND[data]
+    borders = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+    borders = borders[~np.isin(borders, bounds)]
+    starts, ends = np.sort(np.concatenate([starts, borders])), np.sort(np.concatenate([ends, borders]))
+    return starts, ends, np.searchsorted(starts, bounds)
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross ASCII white space, each distinct word once."""
+    """Encodes texts piece by piece, each distinct one once. `definition` is the JSON text of a tokenizer."""
 
     def __init__(self, definition: str, end: int | None):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.end = [] if end is None else [end]
-        self.known: dict[int, np.ndarray] = {}
+        self.definition, self.end = definition, [] if end is None else [end]
+        self.tokenizer, self.known = None, {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"tokenizer": None, "known": {}}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text begins (with a final total)."""
         data, bounds = text_bytes(texts)
-        starts, ends, first = word_spans(data, bounds)
+        starts, ends, first = piece_spans(data, bounds)
         codes, kinds = pd.factorize(span_hashes(data, starts, ends))
         at = np.empty(len(kinds), dtype=np.int64)
         at[codes[::-1]] = np.arange(len(codes))[::-1]
-        found = [self.known.get(key) for key in kinds.tolist()]
-        new, raw = [n for n, ids in enumerate(found) if ids is None], data.tobytes()
-        words = [raw[starts[at[n]] : ends[at[n]]].decode() for n in new]
-        for n, encoded in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            found[n] = np.array(encoded.ids, dtype=np.uint32)
+        keys, raw = kinds.tolist(), data.tobytes()
+        found = list(map(self.known.get, keys))
+        new = [n for n, ids in enumerate(found) if ids is None]
+        for n, ids in zip(new, self._ids([raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])):
+            found[n] = ids
             if len(self.known) < REMEMBERED:
-                self.known[int(kinds[n])] = found[n]
-        # One pool holds the ids of the distinct words, then the end mark, which follows each text's last word.
-        sizes = np.array([len(x) for x in found] + [len(self.end)], dtype=np.int64)
-        pool = np.concatenate([*found, np.array(self.end, dtype=np.uint32)])
-        words = np.insert(codes, first[1:], len(found))
-        total = np.append(0, np.cumsum(sizes[words]))
-        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[words] - total[:-1], sizes[words]) + np.arange(total[-1])]
+                self.known[keys[n]] = ids
+        # One pool holds the ids of the distinct pieces, then the end mark, which follows each text's last piece.
+        found.append(array("I", self.end).tobytes())
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        pool = np.frombuffer(b"".join(found), dtype=np.uint32)
+        pieces = np.insert(codes, first[1:], len(found) - 1)
+        total = np.append(0, np.cumsum(sizes[pieces]))
+        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[pieces] - total[:-1], sizes[pieces]) + np.arange(total[-1])]
         return ids, total[first + np.arange(len(first))]
 
 
 def write_token_files(documents: DataFrame, definition: str, folder: str, end: int | None = None) -> str:
     """Write the token ids of all texts, in ascending doc_id order, and return the folder for `read_token_files`.
 
-    `definition` is a tokenizer's JSON text; its tokens must not cross ASCII white space. `end` is an id that follows
-    each document. A null text is empty, a null doc_id comes first, and rows with the same doc_id are ordered by a hash
+    `definition` is a tokenizer's JSON text. Its tokens must not cross white space, nor the border between an ASCII letter or
+    digit and an ASCII sign other than the apostrophe, so that each distinct piece is encoded once. `end` is an id that follows each document. A null text is empty, a null doc_id comes first, and rows with the same doc_id are ordered by a hash
     of their text; repeated rows stay repeated. Other columns are ignored. A task that runs again writes new files,
     and the parts table, written last, names the files that count.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(WordEncoder(definition, end))
     largest = max(Tokenizer.from_str(definition).get_vocab().values(), default=0)
     kind = np.dtype("<u2" if max(largest, end or 0) < 1 << 16 else "<u4")
     files, path = file_system(folder)
@@ -88,7 +117,7 @@ def write_token_files(documents: DataFrame, definition: str, folder: str, end: i
         first = next((batch for batch in batches if batch.num_rows), None)
         if first is None:
             return
-        encoder, (files, path) = WordEncoder(shared.value, end), file_system(folder)
+        encoder, (files, path) = shared.value, file_system(folder)
         part = TaskContext.get().partitionId()
         name = f"data/{part:06d}-{uuid.uuid4().hex[:12]}"
         documents, total = 0, 0
