@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.samples import labelled_sample
+from candela.llm.samples import bounded_texts, labelled_sample
 
 # Texts are compressed in pieces of this size, so that the dictionary counts throughout a long text.
 PIECE = 1024
@@ -82,8 +82,8 @@ def learn_quality(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL) -> Comp
 
     Rows without label are left out, null texts count as empty. With one label only, all texts get that side.
     """
-    sample = labelled_sample(labelled.select("doc_id", "text", "label"), "label", per_label)
-    rows = sample.withColumn("fit", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).orderBy("doc_id", "text").toPandas()
+    sample = bounded_texts(labelled_sample(labelled.select("doc_id", "text", "label"), "label", per_label))
+    rows = sample.withColumn("fit", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).orderBy("doc_id", "text").toArrow().to_pandas()
     sides = [[x for x in rows[rows.fit & (rows.label == side)].text if x] for side in (1, 0)]
     model = CompressionModel(_dictionary(sides[0]), _dictionary(sides[1]), np.zeros(FEATURES + 1))
     rest = rows[~rows.fit]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import bpe, chat, compression, language, line_windows, mixture, projections, set_join, token_files, toxicity
-from candela.llm.samples import remainder
+from candela.llm.samples import labelled_texts, remainder
 from candela.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -64,10 +64,10 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return projections.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.95)
 
 
-def _labelled(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """doc_id, text and label of the labelled documents."""
+def _labelled(spark: SparkSession, folder: str, label: str, known: Column, per_label: int) -> DataFrame:
+    """A sample of the documents whose label may be known: doc_id, text and label."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(label).alias("label"))
-    return _documents(spark, folder).select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
+    return labelled_texts(_documents(spark, folder), labels.where(known), per_label)
 
 
 def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
@@ -76,13 +76,13 @@ def _decided(scored: DataFrame, held_out: Column) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, learned from three quarters of the labels."""
-    model = compression.learn_quality(_labelled(spark, folder, "quality").where(remainder("doc_id", 4) != 2))
+    model = compression.learn_quality(_labelled(spark, folder, "quality", remainder("doc_id", 4) != 2, compression.TEXTS_PER_LABEL))
     return _decided(compression.score_quality(_documents(spark, folder), model), remainder("doc_id", 4) == 2)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, learned from two thirds of the labels."""
-    model = toxicity.learn_toxicity(_labelled(spark, folder, "toxic").where(remainder("doc_id", 3) != 1))
+    model = toxicity.learn_toxicity(_labelled(spark, folder, "toxic", remainder("doc_id", 3) != 1, toxicity.TEXTS_PER_LABEL))
     return _decided(toxicity.score_toxicity(_documents(spark, folder), model), remainder("doc_id", 3) == 1)
 
 
