@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.compression import fit_logistic
-from candela.llm.samples import labelled_sample
+from candela.llm.samples import bounded_texts, labelled_sample
 from candela.llm.wordhash import SMALL_VALUE, slices, span_hashes, text_bytes, word_spans
 
 # Words in a window, and from one window to the next.
@@ -29,6 +29,8 @@ RUN = 4
 # About so many texts of each label are learned from.
 TEXTS_PER_LABEL = 2000
 EPOCHS, BATCH, RATE = 8, 256, 0.01
+# Windows scored at once, which bounds the working memory.
+TOGETHER = 10_000
 
 # Everything but ASCII letters, digits and bytes of other letters stands between words.
 _BETWEEN = np.ones(256, dtype=bool)
@@ -174,6 +176,13 @@ class Network:
         return found | {"word": by_word, "run": by_run}
 
 
+def _scores(network: Network, words: Words, windows: np.ndarray) -> np.ndarray:
+    """The log-odds of all windows, some thousands at a time."""
+    inputs = network.inputs(words)
+    parts = [network.forward(inputs, windows[at : at + TOGETHER]) for at in range(0, len(windows), TOGETHER)]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.float32)
+
+
 def _best(scores: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The number of each text's window with the highest score."""
     order = np.lexsort((scores, text))
@@ -198,7 +207,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Network:
     turn = 0
     for epoch in range(EPOCHS):
         if epoch > 2:
-            scores = network.forward(network.inputs(words), windows)
+            scores = _scores(network, words, windows)
         best = _best(scores, text)
         clean_windows = np.flatnonzero(labels[text] == 0)
         more = chance.choice(clean_windows, min(len(clean_windows), 2 * len(texts))) if len(clean_windows) else clean_windows
@@ -221,7 +230,7 @@ def window_features(network: Network, texts: pa.Array) -> np.ndarray:
     """For each text the log-odds of its most toxic window, and the logarithm of its number of windows."""
     words = Words.of(texts)
     windows, text = words.windows()
-    scores = network.forward(network.inputs(words), windows)
+    scores = _scores(network, words, windows)
     return np.column_stack([scores[_best(scores, text)], np.log(np.bincount(text))])
 
 
@@ -240,8 +249,8 @@ def learn_toxicity(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL) -> Tox
 
     Three quarters train the network, the rest calibrates its scores. Rows without label are left out.
     """
-    sample = labelled_sample(labelled.select("doc_id", "text", "label"), "label", per_label)
-    rows = sample.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(4))).orderBy("doc_id", "text").toPandas()
+    sample = bounded_texts(labelled_sample(labelled.select("doc_id", "text", "label"), "label", per_label))
+    rows = sample.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(4))).orderBy("doc_id", "text").toArrow().to_pandas()
     model = ToxicityModel(Network(), np.zeros(3))
     if len(rows):
         fit = rows[rows.part > 0] if (rows.part > 0).any() else rows
