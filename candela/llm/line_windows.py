@@ -42,8 +42,10 @@ def later_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     place = F.struct("key_id", "key_hash", "start")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Saved, so that the join has a stage of its own, in which a passage with very many places can be split.
+    repeated = small_side(saved(repeated.select("window", "first")), 5)
     return (
-        windows.join(repeated.select("window", "first"), "window").where(place != F.col("first"))
+        windows.join(repeated, "window").where(place != F.col("first"))
         .groupBy("key_id", "key_hash").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     )
 
@@ -56,10 +58,10 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
     Repeated rows are one document and are shortened alike.
     """
     later = saved(later_windows(documents, window)).toDF("later_id", "later_hash", "starts")
-    kept = [F.col(f"docs.`{name}`") for name in documents.columns if name not in ("text", "n_lines", "n_removed")]
-    found = documents.alias("docs").join(
+    # The documents' own columns stay in one value, so that none of their names can clash.
+    found = documents.select(F.struct("*").alias("row")).join(
         small_side(later, "4 + size(starts)"),
-        F.col("docs.doc_id").eqNullSafe(F.col("later_id")) & (F.xxhash64("docs.text") == F.col("later_hash")), "left",
+        F.col("row.doc_id").eqNullSafe(F.col("later_id")) & (F.xxhash64("row.text") == F.col("later_hash")), "left",
     )
 
     def uncovered(own: Column) -> Column:
@@ -71,14 +73,14 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
         # The pieces of one line follow each other, and a new line begins where the number changes.
         return F.array_join(F.transform(left, lambda x, at: F.when(F.get(left, at - 1)["line"] != x["line"], F.concat(F.lit("\n"), x["part"])).otherwise(x["part"])), "")
 
-    text = F.col("docs.text")
+    text = F.col("row.text")
     numbered = F.flatten(F.transform(
         F.split(text, "\n"), lambda line, number: F.transform(parts_of(line), lambda part: F.struct(number.alias("line"), part.alias("part")))
     ))
     shortened = F.when(F.col("starts").isNotNull(), bound(numbered, uncovered))
     count = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    return found.select(*kept, text.alias("whole"), shortened.alias("left"), count.alias("n_lines")).select(
-        *(F.col(f"`{name}`") for name in documents.columns if name not in ("text", "n_lines", "n_removed")),
-        F.when(F.col("left").isNull(), F.col("whole")).otherwise(joined(F.col("left"))).alias("text"),
+    return found.select("row", shortened.alias("left"), count.alias("n_lines")).select(
+        *(F.col(f"row.`{name}`") for name in documents.columns if name not in ("text", "n_lines", "n_removed")),
+        F.when(F.col("left").isNull(), text).otherwise(bound(F.col("left"), joined)).alias("text"),
         "n_lines", F.when(F.col("left").isNull(), 0).otherwise(F.col("n_lines") - F.size(F.array_distinct("left.line"))).alias("n_removed"),
     )
