@@ -128,13 +128,13 @@ def learn_profiles(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
     return Profiles(languages, np.append(codes, 1 << 62), ranks, letters)
 
 
-def identify(documents: DataFrame, profiles: Profiles) -> DataFrame:
-    """The documents with `lang_pred` and `score` (0 to 1, how well the text fits the language's profile).
+def identify(documents: DataFrame, profiles: Profiles, language: str = "lang_pred", fit: str = "score") -> DataFrame:
+    """The documents with a language and a score (0 to 1, how well the text fits the language's profile) in these columns.
 
     A text that is null or has no letter gets `und` and 0. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    kept = [name for name in documents.columns if name not in ("lang_pred", "score")]
+    kept = [name for name in documents.columns if name not in (language, fit)]
     fields = [f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +142,9 @@ def identify(documents: DataFrame, profiles: Profiles) -> DataFrame:
         for part in (part for batch in batches for part in slices(batch)):
             found = [model.nearest(codes) for codes in gram_codes(part.column("text"), model.letters)]
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *columns], [*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *columns], [*kept, language, fit])
 
-    return documents.mapInArrow(run, ", ".join([*fields, "lang_pred string", "score double"]))
+    return documents.mapInArrow(run, ", ".join([*fields, f"`{language}` string", f"`{fit}` double"]))
 
 
 def least_score(labelled: DataFrame) -> float:
@@ -164,5 +164,6 @@ def in_known_language(documents: DataFrame, profiles: Profiles, least: float = 0
     """
     if not profiles.languages:
         return documents
-    found = identify(documents.withColumn("score", F.lit(None)), profiles)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0) & (F.col("score") >= least)).select(*documents.columns)
+    language, fit = (name + "_" * max(map(len, documents.columns)) for name in ("language", "fit"))  # longer than any other name
+    found = identify(documents, profiles, language, fit)
+    return found.where((F.col(language) != UNKNOWN) & (F.col(fit) > 0) & (F.col(fit) >= least)).select(*(F.col(f"`{name}`") for name in documents.columns))
