@@ -10,28 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.llm.components import saved
+from candela.llm.components import saved, small_side
 
 TEMPLATE = ("<|", "|>\n", "\n<|end|>\n")
 
 
+def _turns(conversations: DataFrame) -> DataFrame:
+    """conv_id and the turns as values that sort in the order of the conversation."""
+    text = F.coalesce("text", F.lit(""))
+    return conversations.select("conv_id", F.struct(
+        F.col("turn").isNull().alias("last"), "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.xxhash64(text).alias("text_hash"),
+        F.xxhash64(F.lit(1), text).alias("second_hash"), text.alias("text"),
+    ).alias("said"))
+
+
 def turn_prefixes(conversations: DataFrame) -> DataFrame:
-    """Each distinct turn with its position and the hash of all turns up to it: conv_id, position, role, text, prefix.
+    """Each distinct turn's position and the hash of all turns up to it: conv_id and prefix. No texts are moved.
 
-    Turns are ordered by `turn` (null last), then role and text. Repeated rows are one turn. A null role is `unknown`,
+    Turns are ordered by `turn` (null last), then role and a hash of the text. Repeated rows are one turn. A null role is `unknown`,
     a null text empty. A null conv_id is a conversation of its own.
     """
-    turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    turns = _turns(conversations).select("conv_id", F.col("said").dropFields("text").alias("said")).distinct()
+    order = Window.partitionBy("conv_id").orderBy("said")
     numbered = turns.withColumn("position", F.row_number().over(order))
 
     def rolling(seed: int):
         # Each term holds its position, so the sum depends on the order of the turns.
-        return F.sum(F.xxhash64(F.lit(seed), "position", "role", "text").cast("decimal(20,0)")).over(order)
+        return F.sum(F.xxhash64(F.lit(seed), "position", "said.role", "said.text_hash", "said.second_hash").cast("decimal(20,0)")).over(order)
 
-    return numbered.select("conv_id", "position", "role", "text", F.struct("position", rolling(1), rolling(2)).alias("prefix"))
+    return numbered.select("conv_id", F.struct("position", rolling(1), rolling(2)).alias("prefix"))
 
 
 def longest_conversations(prefixes: DataFrame) -> DataFrame:
@@ -54,12 +61,11 @@ def render_conversations(conversations: DataFrame, template: tuple[str, str, str
 
     `template` is what stands before a role, between role and text, and after a text. Other columns are ignored.
     """
-    prefixes = saved(turn_prefixes(conversations))
-    kept = longest_conversations(prefixes).withColumnRenamed("conv_id", "id")
+    kept = saved(longest_conversations(saved(turn_prefixes(conversations)))).withColumnRenamed("conv_id", "id")
     before, between, after = map(F.lit, template)
-    message = F.struct("position", F.concat(before, "role", between, "text", after).alias("message"))
+    said = _turns(conversations).join(small_side(kept, 5), F.expr("conv_id <=> id"))
+    messages = F.transform("turns_said", lambda x: F.concat(before, x["role"], between, x["text"], after))
     return (
-        prefixes.join(kept, F.expr("conv_id <=> id")).groupBy("conv_id", "turns", "copies")
-        .agg(F.array_sort(F.collect_list(message)).alias("messages"))
-        .select("conv_id", "turns", "copies", F.array_join("messages.message", "").alias("text"))
+        said.groupBy("conv_id", "turns", "copies").agg(F.array_sort(F.collect_set("said")).alias("turns_said"))
+        .select("conv_id", "turns", "copies", F.array_join(messages, "").alias("text"))
     )
