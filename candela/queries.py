@@ -18,7 +18,7 @@ from candela.plans import analysis, daily, refresh
 from candela.schema import enriched_bars
 from candela.session import scratch_path
 from candela.sources import landed_csv as csv_source
-from candela.sources import store, tables, wide
+from candela.sources import store, tables, versions, wide
 from candela.streaming import feeds
 
 # Parameters of the named queries.
@@ -453,20 +453,18 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish from deliveries landed by SINCE, then refresh twice with the later ones.
 
     The refresh goes through a first-arrival store of typed bars built beside
-    the dataset, so it reads only the touched tickers' folders.
+    the dataset, so it reads only the touched tickers' files. Dataset and store are kept in versions.
     """
     feed, dels, uni = _feed(spark, data_dir), tables.deliveries(spark, data_dir), tables.universe(spark, data_dir)
-    dataset, summary, winners = (scratch_path(spark, n) for n in ("dataset", "summary", "first_arrival_store"))
+    dataset, winners = (scratch_path(spark, n) for n in ("dataset", "first_arrival_store"))
     landed = refresh.with_landing(feed, dels)
     old = refresh.landed_by(landed, SINCE).drop("landed_at")
     new = refresh.landed_after(landed, SINCE).drop("landed_at")
-    first = daily.run_daily(spark, old, uni, dataset, summary, AS_OF, PERIOD, FEED_WATCHLIST, SUMMARY_STAMP)
-    if first.status != "success":
-        raise RuntimeError(f"initial publish failed: {first.message}")
+    versions.publish(spark, daily.enrich(daily.daily_input(old, uni, AS_OF, PERIOD, FEED_WATCHLIST)), dataset)
     refresh.build_store(old, winners, rule=refresh.FIRST_ARRIVAL)
     for _ in range(2):
         refresh.refresh_from_store(spark, new, uni, winners, dataset, AS_OF, PERIOD, FEED_WATCHLIST)
-    return store.load_all(spark, dataset)
+    return versions.read_version(spark, dataset)
 
 
 def upsert_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from candela import queries
 from candela.operators import indicators, reports
 from candela.plans import daily, refresh
 from candela.schema import ENRICHED_BARS
-from candela.sources import store, tables
+from candela.sources import store, tables, versions
 from helpers import data_dir
 
 BARS = "Date timestamp_ntz, Open double, High double, Low double, Close double, Volume bigint, ticker string"
@@ -181,15 +181,15 @@ def test_refresh_through_a_first_arrival_store_equals_batch(spark):
     universe = spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string")
     path, winners = f"{base}/dataset", f"{base}/store"
     old = _raw(spark, old_rows)
-    assert daily.run_daily(spark, old, universe, path, f"{base}/summary").status == "success"
+    versions.publish(spark, daily.enrich(daily.daily_input(old, universe)), path)
     refresh.build_store(old, winners, rule=refresh.FIRST_ARRIVAL)
     for _ in range(2):
         touched = refresh.refresh_from_store(spark, _raw(spark, new_rows), universe, winners, path)
         assert [r.ticker for r in touched.collect()] == ["A"]
-    got = sorted(store.load_all(spark, path).collect())
+    got = sorted(versions.read_version(spark, path).collect())
     want = sorted(daily.enrich(daily.daily_input(_raw(spark, old_rows + new_rows), universe)).collect())
     assert got == want
-    closes = {r.Date: r.Close for r in store.load_ticker(spark, "A", path).collect()}
+    closes = {r.Date: r.Close for r in versions.read_version(spark, path).where("ticker = 'A'").collect()}
     assert closes[d(0)] == 99.0 and closes[d(9)] == 50.0
 
 
