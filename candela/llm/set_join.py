@@ -205,6 +205,25 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, p
     return compared.where(100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared"))).select("a", "b")
 
 
+def common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest shingles in ascending order, and how often each occurs; at most COMMON_LIMIT of them."""
+    counted = saved(
+        counts.select(F.explode(F.arrays_zip("common", "times")).alias("x")).groupBy("x.common").agg(F.sum("x.times").alias("times"))
+    )
+    # Few hundred classes of frequencies tell down to which one all shingles fit.
+    rate = F.floor(8 * F.log2(F.col("times").cast("double")))
+    held, least = 0, None
+    for row in counted.groupBy(rate.alias("rate")).agg(F.count("*").alias("shingles"), F.min("times").alias("least")).orderBy(F.desc("rate")).collect():
+        held += row.shingles
+        if held > COMMON_LIMIT:
+            break
+        least = row.least
+    found = counted.where(F.col("times") >= F.lit(least)).toArrow()
+    known, times = found["common"].to_numpy().view(np.uint64), found["times"].to_numpy()
+    order = np.argsort(known)
+    return np.append(known[order], np.uint64(2**64 - 1)), np.append(times[order], 0)
+
+
 def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words: int, percent: int) -> DataFrame:
     """The groups of different shingle sets that links connect, as node and component.
 
@@ -213,19 +232,11 @@ def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
-    common = (
-        counts.select(F.explode(F.arrays_zip("common", "times")).alias("x"))
-        .groupBy("x.common").agg(F.sum("x.times").alias("times"))
-        .orderBy(F.desc("times"), "common").limit(COMMON_LIMIT).toPandas()
-    )
-    known, times = common["common"].to_numpy(np.int64).view(np.uint64), common["times"].to_numpy(np.int64)
-    order = np.argsort(known)
-    known, times = np.append(known[order], np.uint64(2**64 - 1)), np.append(times[order], 0)
     boundary = light_boundary(sets, percent)
     entries = texts.mapInArrow(
-        _entries(words, percent, boundary, spark.sparkContext.broadcast((known, times))),
+        _entries(words, percent, boundary, spark.sparkContext.broadcast(common_shingles(counts))),
         "key long, set_id long, size long, place long",
-    ).dropDuplicates(["key", "set_id"])
+    ).repartition("key").dropDuplicates(["key", "set_id"])  # one shuffle serves this and the windows over lists
     listed = Window.partitionBy("key")
     sketches = sets.where("set_id is not null").select("set_id", "sketch").distinct()
     shared = entries.withColumn("others", F.count("*").over(listed)).where("others > 1").drop("others")
