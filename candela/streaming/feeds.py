@@ -41,10 +41,18 @@ def _run(writer, checkpoint: str):
     return query
 
 
-# What the history keeps of each bar: enough to choose the newest delivery and to fill gaps again.
+# What the history keeps of each bar: enough to choose the newest delivery and to fill gaps again. The last three are folders.
 HISTORY = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()), *CLEAN_BARS.fields, T.StructField("batch", T.LongType())]
+    [
+        T.StructField("seq", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()), *CLEAN_BARS.fields,
+        *(T.StructField(name, T.LongType()) for name in ("generation", "bucket", "batch")),
+    ]
 )
+# Tickers are dealt into so many buckets, and a batch reads only the buckets of its own tickers.
+BUCKETS = 64
+# After so many batches their files are merged into one for each bucket.
+COMPACT_EVERY = 32
+COMPACTED = -1
 
 TYPED_STREAM_COLUMNS = ["seq", "delivery_id", "Date", "Open", "High", "Low", "Close", "Volume", "ticker"]
 
@@ -165,41 +173,61 @@ def refresh_on_arrival(
     as_of=DEFAULT_AS_OF,
     period: str = DEFAULT_PERIOD,
     watchlist: str | None = "broad",
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep the published dataset current as bar files land.
 
     Each micro-batch (1) stores the newest delivery's row of each of its bars,
-    with the landing time, in a history with one folder per batch, (2) finds
-    the tickers it touched after the run's filters, and (3) recomputes those
-    tickers over their whole history with the same rule and replaces their
-    partitions. The newest of each batch's newest is the newest of all, so
-    copies are dropped before any row is shuffled. The history is sorted by
-    ticker, which lets Parquet skip other tickers. A replayed batch overwrites
-    only its own folder, so no row is applied twice.
+    with the landing time, in a history with folders for buckets of tickers,
+    (2) finds the tickers it touched after the run's filters, and (3) recomputes
+    those tickers over their whole history with the same rule and replaces their
+    partitions. Only the buckets of touched tickers are read. The newest of each
+    batch's newest is the newest of all, so copies are dropped before any row is
+    shuffled. A replayed batch overwrites only its own folders, so no row is
+    applied twice.
+
+    Every `compact_every` batches a new generation of the history begins with
+    one row for each bar, so the number of files read stays bounded. Earlier
+    generations are never read again. History, checkpoint and `compact_every` belong together.
     """
     landing = deliveries.select("delivery_id", "landed_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = quality.prepare_raw(join_small(batch, landing, "delivery_id", "left"))
-        winners = quality.dedup_newest(rows).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        (
-            winners.select(*HISTORY.fieldNames()).repartitionByRange("ticker", "Date")
-            .sortWithinPartitions("ticker", "Date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(history_path)
-        )
-        history = daily_input(read_history(spark, history_path), universe, as_of, period, watchlist)
-        touched = history.where(F.col("batch") == batch_id).select("ticker").distinct().checkpoint()
-        if touched.isEmpty():
+        generation = batch_id // compact_every
+        if batch_id and batch_id % compact_every == 0:
+            compact_history(spark, history_path, generation)
+        _keep(quality.dedup_newest(rows), history_path, generation, batch_id)
+        own = read_history(spark, history_path, generation).where(F.col("batch") == batch_id)
+        touched = daily_input(own, universe, as_of, period, watchlist).select("ticker", "bucket").distinct().checkpoint()
+        buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]  # BUCKETS at most
+        if not buckets:
             return
+        history = daily_input(read_history(spark, history_path, generation, buckets), universe, as_of, period, watchlist)
+        touched = touched.select("ticker")
         mine = join_small(history, touched, "ticker", "left_semi")
         store.replace_tickers(spark, enrich(mine, newest_delivery=True), touched, dataset_path)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The history written by `refresh_on_arrival`: each batch's newest typed row of every bar, and the batch id."""
-    return spark.read.schema(HISTORY).parquet(history_path)
+def _keep(winners: DataFrame, history_path: str, generation: int, batch: int) -> None:
+    places = {"generation": F.lit(generation), "bucket": F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)), "batch": F.lit(batch)}
+    (
+        winners.withColumns(places).select(*HISTORY.fieldNames())
+        .repartition("bucket", "ticker").sortWithinPartitions("bucket", "ticker", "Date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("generation", "bucket", "batch").parquet(history_path)
+    )
+
+
+def compact_history(spark: SparkSession, history_path: str, generation: int) -> None:
+    """Begin a generation with the newest row of each bar of the generation before."""
+    earlier = read_history(spark, history_path, generation - 1).drop("generation", "bucket", "batch")
+    _keep(quality.dedup_newest(earlier), history_path, generation, COMPACTED)
+
+
+def read_history(spark: SparkSession, history_path: str, generation: int, buckets: list[int] | None = None) -> DataFrame:
+    """One generation of the history written by `refresh_on_arrival`, or some of its buckets; other folders are not read."""
+    history = spark.read.schema(HISTORY).parquet(history_path).where(F.col("generation") == generation)
+    return history if buckets is None else history.where(F.col("bucket").isin(buckets))

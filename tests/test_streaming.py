@@ -139,3 +139,26 @@ def test_newest_delivery_is_a_hash_aggregate(spark):
     landed = quality.prepare_raw(all_rows(spark).join(deliveries(spark), "delivery_id", "left"))
     plan = quality.dedup_newest(landed)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_history_is_compacted_and_read_by_bucket(spark):
+    """Seven files, a batch each, with new bars, a correction and a late bar."""
+    base = landing(spark)
+    universe = spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string")
+    dataset, history, ck = f"{base}/dataset", f"{base}/history", f"{base}/ck"
+    rows = [
+        (number, 1 + number % 2, day(number % 4), "10", 11.0, 9.0, 10.0 + number, "1", "AB"[number % 3 == 0], None, None) for number in range(7)
+    ]
+    for number, row in enumerate(rows):
+        spark.createDataFrame([row], QUOTE_FEED).coalesce(1).write.parquet(f"{base}/landing/file{number}")
+        feeds.refresh_on_arrival(spark, read_stream_folder(spark, base), deliveries(spark), universe, history, dataset, ck, compact_every=3)
+    landed = spark.createDataFrame(rows, QUOTE_FEED).join(deliveries(spark), "delivery_id", "left")
+    assert sorted(store.load_all(spark, dataset).collect()) == sorted(daily.enrich(daily.daily_input(landed, universe), newest_delivery=True).collect())
+    newest = feeds.read_history(spark, history, 2)
+    assert {row.batch for row in newest.select("batch").collect()} == {feeds.COMPACTED, 6}
+    buckets = {row.ticker: row.bucket for row in newest.collect()}
+    one = feeds.read_history(spark, history, 2, [buckets["A"]])
+    assert {row.ticker for row in one.collect()} == {name for name in buckets if buckets[name] == buckets["A"]}
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "generation" in filters and "bucket" in filters
