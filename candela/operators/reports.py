@@ -8,7 +8,10 @@ per ticker before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.config import ABNORMAL_VOLUME_RATIO, RSI_OVERBOUGHT, RSI_OVERSOLD, SIGNAL_COLUMNS, TRAILING_DAYS, Windows
@@ -18,6 +21,9 @@ from candela.session import checkpoint_root
 
 SUMMARY_COLUMNS = Windows().summary_columns
 
+# Tickers in one block of the correlation grid.
+CORRELATED_TOGETHER = 512
+
 SNAPSHOT_COLUMNS = [
     "Close",
     "daily_return",
@@ -164,42 +170,58 @@ def returns_matrix(enriched: DataFrame, labels: list[str], tickers: DataFrame |
     return wide.where(present)
 
 
-def _pair_moments(a: Column, b: Column) -> Column:
-    """Single-pass co-moments of two aligned arrays over the positions where both are set.
+def _returns_by_date(series: pa.Table, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each ticker with its returns less their mean, 0 where it has none, and 1 where it has one."""
+    lists = series["returns"].combine_chunks()
+    owner = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
+    place = np.searchsorted(dates, _dates(series))
+    values = np.zeros((len(lists), len(dates)))
+    held = np.zeros_like(values)
+    held[owner, place] = 1
+    values[owner, place] = lists.flatten().field("r").to_numpy()
+    means = values.sum(axis=1) / np.maximum(held.sum(axis=1), 1)
+    return (values - means[:, None]) * held, held
 
-    The state (n, mean_a, mean_b, m2_a, m2_b, c_ab) is updated one position at
-    a time with the same recurrences Spark's covariance and deviation
-    aggregates use, so a constant series has exactly zero spread.
-    """
-    zero = F.lit(0.0)
-    start = F.struct(
-        F.lit(0).cast("bigint").alias("n"),
-        zero.alias("ma"),
-        zero.alias("mb"),
-        zero.alias("m2a"),
-        zero.alias("m2b"),
-        zero.alias("cab"),
-    )
 
-    def step(acc: Column, p: Column) -> Column:
-        x, y = p["x"], p["y"]
-        n = acc["n"] + 1
-        da = x - acc["ma"]
-        db = y - acc["mb"]
-        ma = acc["ma"] + da / n
-        mb = acc["mb"] + db / n
-        moved = F.struct(
-            n.alias("n"),
-            ma.alias("ma"),
-            mb.alias("mb"),
-            (acc["m2a"] + da * (x - ma)).alias("m2a"),
-            (acc["m2b"] + db * (y - mb)).alias("m2b"),
-            (acc["cab"] + da * (y - mb)).alias("cab"),
-        )
-        return F.when(x.isNull() | y.isNull(), acc).otherwise(moved)
-
-    pairs = F.arrays_zip(a.alias("x"), b.alias("y"))
-    return F.aggregate(pairs, start, step)
+def _dates(series: pa.Table) -> np.ndarray:
+    return series["returns"].combine_chunks().flatten().field("Date").cast(pa.int64()).to_numpy()
+
+
+def _correlations(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray) -> np.ndarray:
+    """Correlation of each row of `a` with each of `b` over the columns that both hold; NaN where it is undefined.
+
+    All sums over shared dates are matrix products with the masks. Where they cancel almost to zero, as for a ticker
+    that hardly moved on the shared dates, the pair is computed again by itself.
+    """
+    shared = np.maximum(in_a @ in_b.T, 1)
+    sum_a, sum_b, square_a, square_b = a @ in_b.T, in_a @ b.T, (a * a) @ in_b.T, in_a @ (b * b).T
+    spread_a, spread_b = square_a - sum_a * sum_a / shared, square_b - sum_b * sum_b / shared
+    both = a @ b.T - sum_a * sum_b / shared
+    doubtful = (spread_a <= 1e-6 * square_a) | (spread_b <= 1e-6 * square_b)
+    found = both / np.sqrt(np.where(doubtful, 1, spread_a * spread_b))
+    found[doubtful] = np.nan
+    for i, j in np.argwhere(doubtful & (shared >= 2)):
+        dates = (in_a[i] > 0) & (in_b[j] > 0)
+        x, y = a[i, dates], b[j, dates]
+        if len(x) > 1 and np.ptp(x) > 0 and np.ptp(y) > 0:
+            x, y = x - x.mean(), y - y.mean()
+            found[i, j] = (x @ y) / np.sqrt((x @ x) * (y @ y))
+    return found
+
+
+def _correlate_blocks(series: pa.Table) -> pa.Table:
+    """Correlations between the tickers of two blocks, in both directions; of all tickers where it is one block."""
+    same = series["i"][0].as_py() == series["j"][0].as_py()
+    left = series.filter(pc.equal(series["block"], series["i"]))
+    right = left if same else series.filter(pc.equal(series["block"], series["j"]))
+    dates = np.unique(np.concatenate([_dates(left), _dates(right)]))
+    found = _correlations(*_returns_by_date(left, dates), *_returns_by_date(right, dates))
+    if same:
+        np.fill_diagonal(found, np.where(np.isnan(np.diagonal(found)), np.nan, 1.0))
+    names = [x["ticker"].combine_chunks() for x in (left, right)]
+    at = [pa.array(x.ravel()) for x in np.indices(found.shape)]
+    one = pa.table({"ticker_a": names[0].take(at[0]), "ticker_b": names[1].take(at[1]), "correlation": pa.array(found.ravel(), from_pandas=True)})
+    return one if same else pa.concat_tables([one, one.select([1, 0, 2]).rename_columns(one.column_names)])
 
 
 def return_correlation(enriched: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
@@ -209,44 +231,17 @@ def return_correlation(enriched: DataFrame, tickers: DataFrame | None = None) ->
     with fewer than two shared dates or zero variance on them; the diagonal is
     1 where defined.
 
-    No pairs are formed per date. Each ticker's returns become one array
-    aligned to a shared date index (its length is the number of distinct
-    dates, bounded by the trading calendar), the k x k ticker grid is laid out
-    by index with an equi-join, and each grid row folds its two arrays with
-    the single-pass co-moment recurrences. `tickers` (a watchlist) bounds k;
-    the work is k x k x dates and the output is the k x k grid itself.
+    No pairs are formed per date. Each ticker's returns become one list, and tickers are dealt into blocks. For every
+    two blocks one task computes all correlations between them by matrix products, so a list is sent once per
+    block. `tickers` (a watchlist) bounds the output, which is the grid of all pairs.
     """
-    rets = _daily_returns(enriched, tickers)
-    cells = rets.groupBy("Date", "ticker").agg(F.avg("daily_return").alias("r"))
-    # One row per (date, ticker): written once to the checkpoint folder so
-    # the index sizes below do not recompute the indicators.
+    cells = _daily_returns(enriched, tickers).groupBy("Date", "ticker").agg(F.avg("daily_return").alias("r"))
+    dated = F.when(F.col("Date").isNotNull(), F.struct("Date", "r"))
     checkpoint_root(enriched.sparkSession)
-    cells = cells.checkpoint(eager=True)
-
-    # Shared date index over the dates that carry any return.
-    dates = cells.select("Date").distinct()
-    date_index = dates.select("Date", (F.dense_rank().over(Window.orderBy("Date")) - 1).alias("d"))
-    n_dates = date_index.count()
-    names = cells.select("ticker").distinct()
-    ticker_index = names.select("ticker", (F.dense_rank().over(Window.orderBy("ticker")) - 1).alias("i"))
-    k = ticker_index.count()
-    if k == 0:
-        return enriched.sparkSession.createDataFrame([], "ticker_a string, ticker_b string, correlation double")
-
-    # One dense array per ticker: position d holds the return on date d or NULL.
-    slots = ticker_index.select("ticker", "i", F.explode(F.sequence(F.lit(0), F.lit(n_dates - 1))).alias("d"))
-    filled = slots.join(cells.join(date_index, "Date").select("ticker", "d", "r"), ["ticker", "d"], "left")
-    vectors = filled.groupBy("ticker", "i").agg(F.sort_array(F.collect_list(F.struct("d", "r"))).alias("_e"))
-    vectors = vectors.select("ticker", "i", F.transform("_e", lambda e: e["r"]).alias("v"))
-
-    left = vectors.select(
-        F.col("ticker").alias("ticker_a"), F.col("v").alias("va"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i")
-    )
-    right = vectors.select(F.col("ticker").alias("ticker_b"), "i", F.col("v").alias("vb"))
-    grid = left.join(right, "i")
-    m = grid.select("ticker_a", "ticker_b", _pair_moments(F.col("va"), F.col("vb")).alias("m"))
-    defined = (F.col("m.n") >= 2) & (F.col("m.m2a") > 0) & (F.col("m.m2b") > 0)
-    value = F.when(F.col("ticker_a") == F.col("ticker_b"), F.lit(1.0)).otherwise(
-        F.col("m.cab") / F.sqrt(F.col("m.m2a") * F.col("m.m2b"))
-    )
-    return m.select("ticker_a", "ticker_b", F.when(defined, value).alias("correlation"))
+    series = cells.groupBy("ticker").agg(F.collect_list(dated).alias("returns")).checkpoint()  # one value for each trading day
+    blocks = max(1, -(-series.count() // CORRELATED_TOGETHER))
+    block = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
+    others = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    met = F.transform(others, lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    placed = series.withColumn("block", block).select("ticker", "returns", "block", F.inline(met))
+    return placed.groupBy("i", "j").applyInArrow(_correlate_blocks, "ticker_a string, ticker_b string, correlation double")

@@ -7,6 +7,8 @@ one long table that holds every report, for storing or diffing a run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,35 +38,29 @@ def run_analysis(
 
 
 def as_long_table(parts: dict[str, DataFrame]) -> DataFrame:
-    """All reports in one long table: report, ticker, other (pair ticker or signal), Date, metric, value, text."""
-    out = []
-
-    def frame(report, df, ticker, other, date, metrics, text=None):
-        for m in metrics:
-            out.append(
-                df.select(
-                    F.lit(report).alias("report"),
-                    ticker.cast("string").alias("ticker"),
-                    other.cast("string").alias("other"),
-                    date.cast("timestamp_ntz").alias("Date"),
-                    F.lit(m).alias("metric"),
-                    F.col(m).cast("double").alias("value"),
-                    (text if text is not None else F.lit(None)).cast("string").alias("text"),
-                )
-            )
+    """All reports in one long table: report, ticker, other (pair ticker or signal), Date, metric, value, text.
 
+    Every report is computed once, and each of its rows gives one row for each metric.
+    """
     none = F.lit(None)
-    s = parts["latest_snapshot"]
-    frame("latest_snapshot", s, F.col("ticker"), none, F.col("Date"), ["Close", "daily_return", "cumulative_return", "rsi_14", "volume_ratio"])
-    sig = parts["active_signals"].withColumn("on", F.lit(1.0))
-    frame("active_signals", sig, F.col("ticker"), F.col("signal"), none, ["on"])
-    rep = parts["latest_signals_report"].withColumn("n", F.size(F.split("tickers", ", ")))
-    frame("latest_signals_report", rep, none, F.col("signal"), none, ["n"], F.col("tickers"))
-    frame("rebase_100", parts["rebase_100"], F.col("ticker"), F.col("label"), F.col("Date"), ["rebased"])
-    p = parts["indicator_panel"]
-    frame("indicator_panel", p, none, none, F.col("Date"), [c for c in p.columns if c not in ("Date", "zone")], F.col("zone"))
-    frame("return_correlation", parts["return_correlation"], F.col("ticker_a"), F.col("ticker_b"), none, ["correlation"])
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+
+    def long(report, ticker=none, other=none, date=none, metrics=(), text=none):
+        values = F.array(*(F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value")) for name, value in metrics))
+        return parts[report].select(
+            F.lit(report).alias("report"), ticker.cast("string").alias("ticker"), other.cast("string").alias("other"),
+            date.cast("timestamp_ntz").alias("Date"), F.inline(values), text.cast("string").alias("text"),
+        )
+
+    def columns(*names):
+        return [(name, F.col(name)) for name in names]
+
+    panel = [name for name in parts["indicator_panel"].columns if name not in ("Date", "zone")]
+    tables = [
+        long("latest_snapshot", F.col("ticker"), date=F.col("Date"), metrics=columns("Close", "daily_return", "cumulative_return", "rsi_14", "volume_ratio")),
+        long("active_signals", F.col("ticker"), F.col("signal"), metrics=[("on", F.lit(1.0))]),
+        long("latest_signals_report", other=F.col("signal"), metrics=[("n", F.size(F.split("tickers", ", ")))], text=F.col("tickers")),
+        long("rebase_100", F.col("ticker"), F.col("label"), F.col("Date"), columns("rebased")),
+        long("indicator_panel", date=F.col("Date"), metrics=columns(*panel), text=F.col("zone")),
+        long("return_correlation", F.col("ticker_a"), F.col("ticker_b"), metrics=columns("correlation")),
+    ]
+    return reduce(DataFrame.unionByName, tables)
