@@ -13,12 +13,14 @@ operators that stream over the same sorted partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.config import (
+    BAR_COLUMNS,
     BOLLINGER_WIDTH,
     BOLLINGER_WINDOW,
+    ENRICHED_COLUMNS,
     RSI_OVERBOUGHT,
     RSI_OVERSOLD,
     RSI_WINDOW,
@@ -28,6 +30,7 @@ from candela.config import (
     indicator_columns,
 )
 from candela.functions import last_rows, round_half_even, running, safe_divide, ticker_window
+from candela.operators.quality import fill_prices
 
 
 def _sma(n: int):
@@ -136,6 +139,29 @@ def rsi_flags(df: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     )
 
 
+def continue_indicators(published: DataFrame, later: DataFrame) -> DataFrame:
+    """The published columns of `later`, clean or unfilled bars that follow all published bars of their tickers.
+
+    The windows go on from each ticker's last published rows, and the cumulative return from the product of its published
+    daily returns, so no earlier bar is computed again. Missing prices are filled from the bar before. Equal to
+    `add_indicators` over the whole history, but for the order in which the product is rounded.
+    """
+    longest = max(SMA_LONG, SMA_SHORT, RSI_WINDOW + 1, BOLLINGER_WINDOW, VOLUME_WINDOW)
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("Date"))
+    last = published.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= longest)
+    growth = published.groupBy("ticker").agg(F.product(F.lit(1.0) + F.col("daily_return") / F.lit(100.0)).alias("_factor"))
+    # The last published row carries the growth so far, earlier ones none.
+    carried = last.join(growth, "ticker", "left").withColumn("_factor", F.when(F.col("_back") == 1, F.coalesce("_factor", F.lit(1.0))))
+    bars = carried.select(*BAR_COLUMNS, "_factor", F.lit(False).alias("_later")).unionByName(
+        later.select(*BAR_COLUMNS, F.lit(None).cast("double").alias("_factor"), F.lit(True).alias("_later"))
+    )
+    found = add_indicators(fill_prices(bars))
+    factor = F.when(F.col("_later"), F.lit(1.0) + F.col("daily_return") / F.lit(100.0)).otherwise(F.col("_factor"))
+    total = round_half_even((F.product(factor).over(running()) - F.lit(1.0)) * F.lit(100.0), 4)
+    found = found.withColumn("cumulative_return", F.when(F.col("daily_return").isNotNull(), total))
+    return found.where("_later").select(*ENRICHED_COLUMNS)
+
+
 def add_indicators(
     df: DataFrame,
     sma_short: int = SMA_SHORT,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from candela.operators import audits, indicators, reports
@@ -134,3 +135,23 @@ def test_returns_matrix_is_the_pivot_of_the_cells(spark):
     assert cells == {(1, "AAA"): 1.0, (1, "BBB"): 2.0, (2, "AAA"): 3.0}
     wide_rows = {r.Date.day: (r.AAA, r.BBB) for r in reports.returns_matrix(enriched, ["AAA", "BBB"]).collect()}
     assert wide_rows == {1: (1.0, 2.0), 2: (3.0, None)}
+
+
+def test_correlation_between_blocks_equals_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(reports, "CORRELATED_TOGETHER", 4)
+    chance = np.random.default_rng(4)
+    returns = chance.standard_normal((13, 40)).round(4) + 0.3
+    returns[chance.random(returns.shape) < 0.4] = np.nan
+    returns[3] = np.where(np.isnan(returns[3]), np.nan, 0.7)  # never changes
+    returns[5, :30], returns[5, 30:] = 0.1, np.nan  # changes on no date but one
+    returns[5, 7] = 2.5
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(days=day), f"T{n}", float(x)) for n, own in enumerate(returns) for day, x in enumerate(own) if not np.isnan(x)]
+    found = reports.return_correlation(spark.createDataFrame(rows, "Date timestamp_ntz, ticker string, daily_return double")).collect()
+    assert len(found) == 13 * 13
+    for row in found:
+        a, b = returns[int(row.ticker_a[1:])], returns[int(row.ticker_b[1:])]
+        both = ~np.isnan(a) & ~np.isnan(b)
+        if both.sum() < 2 or np.ptp(a[both]) == 0 or np.ptp(b[both]) == 0:
+            assert row.correlation is None
+        else:
+            assert math.isclose(row.correlation, np.corrcoef(a[both], b[both])[0, 1], rel_tol=1e-9, abs_tol=1e-12)

@@ -14,7 +14,7 @@ from candela.operators import indicators, reports
 from candela.plans import daily, refresh
 from candela.schema import ENRICHED_BARS
 from candela.sources import store, tables, versions
-from helpers import data_dir
+from helpers import compare_rows, data_dir
 
 BARS = "Date timestamp_ntz, Open double, High double, Low double, Close double, Volume bigint, ticker string"
 AWKWARD = ["0700", "^BVSP", "BRL=X", "PETR4.SA", "a b"]
@@ -219,3 +219,27 @@ def test_a_touched_ticker_without_rows_is_no_longer_published(spark):
     assert sorted(r.ticker for r in store.load_all(spark, path).select("ticker").distinct().collect()) == [x for x in names if x != gone]
     with pytest.raises(FileNotFoundError):
         store.load_ticker(spark, gone, path)
+
+
+def test_new_bars_at_the_end_are_added_and_changed_ones_recomputed(spark, monkeypatch):
+    """A gets later bars, one without a close; B a late bar inside its history; C is new."""
+    base = fresh_dir()
+    closes = [10 + (7 * i * i) % 11 for i in range(130)]
+
+    def row(seq, ticker, i, close):
+        return (seq, 1, d(i), "9", 30.0, 5.0, close, str(100 + i), ticker, None, None)
+
+    old_rows = [row(1000 * n + i, t, i, float(closes[i] + n)) for n, t in enumerate("AB") for i in range(100) if (t, i) != ("B", 50)]
+    new_rows = [row(5000 + i, "A", i, None if i == 101 else float(closes[i])) for i in range(98, 110)]
+    new_rows += [row(6000, "B", 50, 12.0), row(6001, "B", 105, 13.0), row(6002, "C", 3, 14.0)]
+    universe = spark.createDataFrame([(t, "broad") for t in "ABC"], "ticker string, watchlist string")
+    path, winners = f"{base}/dataset", f"{base}/store"
+    old = _raw(spark, old_rows)
+    versions.publish(spark, daily.enrich(daily.daily_input(old, universe)), path)
+    refresh.build_store(old, winners, rule=refresh.FIRST_ARRIVAL)
+    want = daily.enrich(daily.daily_input(_raw(spark, old_rows + new_rows), universe)).toPandas()
+    for _ in range(2):
+        refresh.refresh_from_store(spark, _raw(spark, new_rows), universe, winners, path)
+        assert not compare_rows(versions.read_version(spark, path).toPandas(), want)
+    changes = {(r.version, r.ticker): r.change for r in versions.read_log(spark, path).where("version between 1 and 2").collect()}
+    assert changes == {(1, "A"): versions.ADDED, (2, "B"): versions.REPLACED, (2, "C"): versions.REPLACED}
