@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.config import BAR_COLUMNS, DEFAULT_AS_OF, DEFAULT_PERIOD, ENRICHED_COLUMNS, Windows
-from candela.operators import audits, calendar, indicators, quality, reports, selection
-from candela.plans import analysis, daily, refresh
+from candela.operators import audits, backtest, calendar, indicators, quality, reports, selection
+from candela.plans import analysis, daily, landing_zone, refresh
 from candela.schema import enriched_bars
 from candela.session import scratch_path
 from candela.sources import landed_csv as csv_source
@@ -270,6 +270,11 @@ def weekly_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.add_indicators(calendar.weekly_bars(_clean(spark, data_dir))).select(*ENRICHED_COLUMNS)
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns in the 5 and 20 bars after each signal, compared with those after any bar."""
+    return backtest.signal_backtest(_enriched(spark, data_dir))
+
+
 def signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal that fired in the history."""
     return reports.signal_events(_enriched(spark, data_dir))
@@ -477,6 +482,21 @@ def upsert_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.clean_view(spark, path)
 
 
+def cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden and death crosses that the deliveries landed after SINCE bring or undo."""
+    landed = refresh.with_landing(_feed(spark, data_dir), tables.deliveries(spark, data_dir))
+    path = scratch_path(spark, "alert_store")
+    refresh.build_store(refresh.landed_by(landed, SINCE), path)
+    return refresh.cross_alerts(spark, refresh.landed_after(landed, SINCE), path)
+
+
+def landing_zone_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset published from feed and CSV files together, with the delivery that supplied each bar."""
+    dataset, quarantine = scratch_path(spark, "landing_zone"), scratch_path(spark, "quarantine")
+    feed, lines = _feed(spark, data_dir), tables.landed_csv(spark, data_dir)
+    return landing_zone.run_landing_zone(spark, feed, lines, tables.deliveries(spark, data_dir), dataset, quarantine)
+
+
 def replay_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery and touched ticker: bars, last date and close known after it."""
     return refresh.replay_deliveries(_feed(spark, data_dir), tables.deliveries(spark, data_dir))

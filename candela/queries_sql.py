@@ -657,6 +657,53 @@ BACKFILL_REQUESTS = _with(
 )
 
 
+SIGNAL_BACKTEST = _with(
+    [
+        *ENRICHED_CHAIN,
+        f"""ahead AS (SELECT *, lead(Close, 5) OVER ({W}) AS c5, lead(Close, 20) OVER ({W}) AS c20 FROM enriched WHERE Date IS NOT NULL)""",
+        """returns AS (SELECT *, unnest([5, 20]) AS horizon, (unnest([c5, c20]) / NULLIF(Close, 0.0) - 1) * 100 AS r FROM ahead)""",
+        """signals AS (
+            SELECT 'any_bar' AS signal, horizon, r FROM returns
+            UNION ALL SELECT 'golden_cross', horizon, CASE WHEN golden_cross THEN r END FROM returns
+            UNION ALL SELECT 'death_cross', horizon, CASE WHEN death_cross THEN r END FROM returns
+            UNION ALL SELECT 'rsi_oversold', horizon, CASE WHEN rsi_oversold THEN r END FROM returns
+            UNION ALL SELECT 'rsi_overbought', horizon, CASE WHEN rsi_overbought THEN r END FROM returns)""",
+    ],
+    """SELECT signal, horizon, count(r) AS events, avg(r) AS mean_return, median(r) AS median_return,
+        avg(CAST(r > 0 AS DOUBLE)) AS win_rate FROM signals GROUP BY signal, horizon""",
+)
+
+
+def _crosses(name: str, condition: str) -> str:
+    """The crosses of a store of the landed rows that meet a condition."""
+    chain = _with(
+        [LANDED_FEED, f"part AS (SELECT * FROM landed WHERE {condition})", *typed_ctes("part", ", landed_at"), NEWEST_DEDUP, *clean_ctes(), *enrich_ctes()],
+        """SELECT ticker, Date, 'golden_cross' AS signal, Close FROM enriched WHERE golden_cross AND Date IS NOT NULL
+        UNION ALL SELECT ticker, Date, 'death_cross', Close FROM enriched WHERE death_cross AND Date IS NOT NULL""",
+    )
+    return f"{name} AS ({chain})"
+
+
+CROSS_ALERTS = _with(
+    [_crosses("before", f"landed_at IS NULL OR landed_at <= {SINCE}"), _crosses("after", "true")],
+    """SELECT ticker, Date, signal, 'new' AS change, Close FROM after ANTI JOIN before USING (ticker, Date, signal)
+    UNION ALL SELECT ticker, Date, signal, 'withdrawn', Close FROM before ANTI JOIN after USING (ticker, Date, signal)""",
+)
+
+LANDING_ZONE_RUN = _with(
+    [
+        f"stacked AS ({UNION_FEEDS})",
+        *typed_ctes("stacked", ", line_no"),
+        """winners AS (SELECT typed.* FROM typed LEFT JOIN deliveries USING (delivery_id) QUALIFY row_number() OVER (PARTITION BY ticker, Date
+            ORDER BY landed_at DESC NULLS LAST, line_no IS NOT NULL DESC, COALESCE(seq, delivery_id) DESC, line_no DESC) = 1)""",
+        *clean_ctes("winners"),
+        *enrich_ctes(),
+    ],
+    f"SELECT {', '.join('e.' + name for name in ENRICHED_COLUMNS.split(', '))}, w.delivery_id"
+    " FROM enriched e JOIN winners w ON e.ticker = w.ticker AND e.Date IS NOT DISTINCT FROM w.Date",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the landed tables."""
     return {
@@ -719,6 +766,9 @@ def oracle_queries() -> dict[str, str]:
         "daily_market_run": DAILY_MARKET_RUN,
         "daily_refresh": DAILY_REFRESH,
         "upsert_clean_bars": UPSERT_CLEAN_BARS,
+        "signal_backtest": SIGNAL_BACKTEST,
+        "cross_alerts": CROSS_ALERTS,
+        "landing_zone_run": LANDING_ZONE_RUN,
         "refresh_on_arrival": REFRESH_ON_ARRIVAL,
         "streaming_ingest": STREAMING_INGEST,
         "streaming_coverage": STREAMING_COVERAGE,
