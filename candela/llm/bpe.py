@@ -23,9 +23,9 @@ from candela.llm.wordhash import mix, slices, span_hashes, text_bytes
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 # So many merged pre-tokens are remembered in a worker; the common ones are among the first.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Bytes or ids handled at once, which bounds the working memory.
-SLICE = 1_000_000
+SLICE = 500_000
 
 
 def character_classes() -> np.ndarray:
