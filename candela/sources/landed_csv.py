@@ -60,7 +60,8 @@ def split_landed_csv(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name))
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        # A truncated line has fewer fields than the header; what it lacks is NULL.
+        value = F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
         return F.nullif(value, F.lit(""))
 
     has_all = F.lit(True)
