@@ -17,6 +17,14 @@ from candela.sources.landed_csv import split_landed_csv
 TRACED_BARS = T.StructType([*ENRICHED_BARS.fields, T.StructField("delivery_id", T.LongType())])
 
 
+def landing_order() -> F.Column:
+    """Grows from the oldest to the newest row of feed and CSV files together, as `newest_bars` states it."""
+    return F.struct(
+        F.col("landed_at").isNotNull().alias("known"), "landed_at", F.col("line_no").isNotNull().alias("is_csv"),
+        F.coalesce("seq", "delivery_id").alias("number"), "line_no",
+    )
+
+
 def newest_bars(feed: DataFrame, parsed_csv: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One typed row per (ticker, Date) from both sources, whole, with the delivery that supplied it.
 
@@ -25,12 +33,8 @@ def newest_bars(feed: DataFrame, parsed_csv: DataFrame, deliveries: DataFrame) -
     """
     rows = coerce_types(drop_empty_bars(union_feeds(feed, parsed_csv)).where(F.col("ticker").isNotNull()))
     landed = join_small(rows, deliveries.select("delivery_id", "landed_at"), "delivery_id", "left")
-    order = F.struct(
-        F.col("landed_at").isNotNull().alias("known"), "landed_at", F.col("line_no").isNotNull().alias("is_csv"),
-        F.coalesce("seq", "delivery_id").alias("number"), "line_no",
-    )
     payload = [name for name in (*BAR_COLUMNS, "delivery_id") if name not in ("ticker", "Date")]
-    winner = landed.groupBy("ticker", "Date").agg(F.max_by(F.struct(*payload), order).alias("bar"))
+    winner = landed.groupBy("ticker", "Date").agg(F.max_by(F.struct(*payload), landing_order()).alias("bar"))
     return winner.select("ticker", "Date", "bar.*").select(*BAR_COLUMNS, "delivery_id")
 
 

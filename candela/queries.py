@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.config import BAR_COLUMNS, DEFAULT_AS_OF, DEFAULT_PERIOD, ENRICHED_COLUMNS, Windows
-from candela.operators import audits, backtest, calendar, indicators, quality, reports, selection
-from candela.plans import analysis, daily, landing_zone, refresh
+from candela.functions import ntz
+from candela.operators import audits, backtest, calendar, indicators, price_history, quality, reconciliation, reports, selection
+from candela.plans import analysis, daily, delivery_history, landing_zone, refresh
 from candela.schema import enriched_bars
 from candela.session import scratch_path
 from candela.sources import landed_csv as csv_source
-from candela.sources import store, tables, versions, wide
+from candela.sources import compaction, store, tables, versions, wide
 from candela.streaming import feeds
 
 # Parameters of the named queries.
@@ -33,6 +34,10 @@ SUMMARY_STAMP = "2026-12-31T21:30:00.000000"
 # The benchmark index: the ticker the panel and single-ticker reads show.
 PANEL_TICKER = "^XBR50"
 LATE_DAYS = 7
+# Deliveries that landed from the first of these times until before the second are taken back.
+RETRACTED = ("2026-11-01 00:00:00", "2026-12-01 00:00:00")
+# The runs that piled up in the dataset to compact.
+APPENDED_RUNS = ("2026-06-30 00:00:00", "2026-09-30 00:00:00", "2026-12-31 00:00:00")
 # Shorter windows than usual, for signals that react sooner.
 FAST_WINDOWS = Windows(sma_short=10, sma_long=30, rsi_window=7, bb_window=10)
 
@@ -407,6 +412,34 @@ def wide_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage
 
 
+# ---------------------------------------------------------------- price history and vendors
+
+
+def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with one-off price errors undone and prices before splits at today's level."""
+    return price_history.repair_price_history(_clean(spark, data_dir))
+
+
+def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility, deepest fall and sensitivity to the benchmark index per ticker."""
+    return price_history.risk_report(repair_price_history(spark, data_dir), PANEL_TICKER)
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising, falling and overdone tickers per trading day, and an equal-weight index."""
+    return price_history.market_breadth(repair_price_history(spark, data_dir), (PANEL_TICKER,))
+
+
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar with the time span in which it was the known one."""
+    return delivery_history.bar_versions(refresh.with_landing(_feed(spark, data_dir), tables.deliveries(spark, data_dir)))
+
+
+def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values on which two sources disagree about the same ticker and day."""
+    return reconciliation.vendor_disagreements(union_feeds(spark, data_dir), tables.deliveries(spark, data_dir), landing_zone.landing_order())
+
+
 # ---------------------------------------------------------------- store
 
 
@@ -482,6 +515,27 @@ def upsert_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.clean_view(spark, path)
 
 
+def retract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the bar store from all deliveries, then take those landed in RETRACTED out of it (twice)."""
+    deliveries = tables.deliveries(spark, data_dir)
+    path = scratch_path(spark, "delivery_history")
+    delivery_history.build_history(refresh.with_landing(_feed(spark, data_dir), deliveries), path)
+    start, end = map(ntz, RETRACTED)
+    for _ in range(2):
+        delivery_history.retract_deliveries(spark, deliveries.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)), path)
+    return delivery_history.bars_in_force(spark, path)
+
+
+def compact_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish three daily runs in append mode to one dataset, then keep each bar once, from the latest run."""
+    path = scratch_path(spark, "appended_runs")
+    for as_of in APPENDED_RUNS:
+        rows = daily.daily_input(_feed(spark, data_dir), tables.universe(spark, data_dir), as_of, PERIOD, FEED_WATCHLIST)
+        store.publish_dataset(daily.enrich(rows), path, mode="append")
+    compaction.compact_dataset(spark, path, scratch_path(spark, "compaction"))
+    return store.load_all(spark, path)
+
+
 def cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses that the deliveries landed after SINCE bring or undo."""
     landed = refresh.with_landing(_feed(spark, data_dir), tables.deliveries(spark, data_dir))

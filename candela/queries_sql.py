@@ -704,6 +704,61 @@ LANDING_ZONE_RUN = _with(
 )
 
 
+RETRACT_DELIVERIES = _with(
+    [
+        LANDED_FEED,
+        """part AS (SELECT * FROM landed WHERE landed_at IS NULL
+            OR landed_at < TIMESTAMP '2026-11-01 00:00:00' OR landed_at >= TIMESTAMP '2026-12-01 00:00:00')""",
+        *typed_ctes("part", ", landed_at"),
+        NEWEST_DEDUP,
+        *clean_ctes(),
+    ],
+    f"SELECT {BAR} FROM clean",
+)
+
+_KNOWN_VALUES = "{'o': Open, 'h': High, 'l': Low, 'c': Close, 'v': Volume}"
+BAR_VERSIONS = _with(
+    [
+        LANDED_FEED,
+        *typed_ctes("landed", ", landed_at"),
+        """counted AS (SELECT * FROM typed WHERE Date IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY ticker, Date, landed_at ORDER BY seq DESC) = 1)""",
+        f"""changed AS (SELECT * FROM counted WINDOW bar AS (PARTITION BY ticker, Date ORDER BY landed_at NULLS FIRST)
+            QUALIFY row_number() OVER bar = 1 OR lag({_KNOWN_VALUES}) OVER bar IS DISTINCT FROM {_KNOWN_VALUES})""",
+    ],
+    """SELECT ticker, Date, row_number() OVER bar AS version, delivery_id, Open, High, Low, Close, Volume, landed_at AS known_from,
+        lead(landed_at) OVER bar AS known_to FROM changed WINDOW bar AS (PARTITION BY ticker, Date ORDER BY landed_at NULLS FIRST)""",
+)
+
+VENDOR_RECONCILIATION = _with(
+    [
+        f"stacked AS ({UNION_FEEDS})",
+        *typed_ctes("stacked", f", line_no, regexp_full_match(Volume, '{DECIMAL_RE}') AS counted"),
+        """winners AS (SELECT typed.*, source, CAST(Date AS DATE) AS day FROM typed JOIN deliveries USING (delivery_id) WHERE Date IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY source, ticker, CAST(Date AS DATE)
+            ORDER BY landed_at DESC NULLS LAST, line_no IS NOT NULL DESC, COALESCE(seq, delivery_id) DESC, line_no DESC) = 1)""",
+        "quotes AS (SELECT ticker, day, source, 'Volume' AS field, CAST(Volume AS DOUBLE) AS value FROM winners WHERE counted"
+        + "".join(f" UNION ALL SELECT ticker, day, source, '{name}', {name} FROM winners" for name in ("Open", "High", "Low", "Close"))
+        + ")",
+    ],
+    """SELECT a.ticker, a.day, a.field, a.source, b.source, a.value, b.value
+    FROM quotes a JOIN quotes b ON a.ticker = b.ticker AND a.day = b.day AND a.field = b.field AND a.source < b.source
+    WHERE a.value <> b.value AND (a.field = 'Volume'
+        OR abs(a.value - b.value) > 0.005 AND abs(a.value - b.value) > 1e-7 * greatest(abs(a.value), abs(b.value)))""",
+)
+
+
+def _daily_run_of(number: int, day: str) -> str:
+    return f"run{number} AS ({DAILY_MARKET_RUN.replace(AS_OF, f"TIMESTAMP '{day} 00:00:00'")})"
+
+
+COMPACT_DATASET = _with(
+    [_daily_run_of(n, day) for n, day in enumerate(("2026-06-30", "2026-09-30", "2026-12-31"))],
+    """SELECT * FROM run2 UNION ALL SELECT * FROM run1 ANTI JOIN run2 USING (ticker, Date)
+    UNION ALL SELECT * FROM run0 ANTI JOIN run1 USING (ticker, Date) ANTI JOIN run2 USING (ticker, Date)""",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the landed tables."""
     return {
@@ -769,6 +824,10 @@ def oracle_queries() -> dict[str, str]:
         "signal_backtest": SIGNAL_BACKTEST,
         "cross_alerts": CROSS_ALERTS,
         "landing_zone_run": LANDING_ZONE_RUN,
+        "retract_deliveries": RETRACT_DELIVERIES,
+        "bar_versions": BAR_VERSIONS,
+        "vendor_reconciliation": VENDOR_RECONCILIATION,
+        "compact_dataset": COMPACT_DATASET,
         "refresh_on_arrival": REFRESH_ON_ARRIVAL,
         "streaming_ingest": STREAMING_INGEST,
         "streaming_coverage": STREAMING_COVERAGE,
