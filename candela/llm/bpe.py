@@ -223,21 +223,35 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", ids:
     Each pre-token is encoded by itself, special tokens count as ordinary text, and a null or empty text has no ids.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    return _with_column(documents, text, ids, "array<int>", lambda column: shared.value.encode(column))
+    return _with_columns(documents, text, {ids: "array<int>"}, lambda column: [shared.value.encode(column)])
 
 
 def decode(documents: DataFrame, tokenizer: Tokenizer, ids: str = "ids", data: str = "data") -> DataFrame:
     """The documents with the bytes that each list of ids stands for in the column `data`; a null list gives none."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    return _with_column(documents, ids, data, "binary", lambda column: shared.value.decode(column))
+    return _with_columns(documents, ids, {data: "binary"}, lambda column: [shared.value.decode(column)])
 
 
-def _with_column(documents: DataFrame, source: str, target: str, kind: str, compute) -> DataFrame:
-    kept = [name for name in documents.columns if name != target]
-    fields = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept)
+def encode_and_decode(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", ids: str = "ids", data: str = "data") -> DataFrame:
+    """`encode`, then `decode` of its ids, in one pass: a task needs one Python worker with the vocabulary instead of two.
+
+    `data` may name the text column, whose place the decoded bytes then take.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both(column: pa.Array) -> list[pa.Array]:
+        found = shared.value.encode(column)
+        return [found, shared.value.decode(found)]
+
+    return _with_columns(documents, text, {ids: "array<int>", data: "binary"}, both)
+
+
+def _with_columns(documents: DataFrame, source: str, targets: dict[str, str], compute) -> DataFrame:
+    kept = [name for name in documents.columns if name not in targets]
+    fields = [f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in kept] + [f"`{name}` {kind}" for name, kind in targets.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, source, SLICE)):
-            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), compute(part.column(source))], [*kept, target])
+            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *compute(part.column(source))], [*kept, *targets])
 
-    return documents.mapInArrow(run, f"{fields}, `{target}` {kind}")
+    return documents.mapInArrow(run, ", ".join(fields))

@@ -45,12 +45,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
-    tokenizer = _tokenizer()
-    encoded = bpe.encode(_documents(spark, folder).select("doc_id", "text"), tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(_documents(spark, folder).select("doc_id", "text"), _tokenizer(), data="text").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

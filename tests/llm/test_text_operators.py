@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
 from candela.llm import bpe, compression, language, mixture, set_join, spot_signatures, toxicity
+from candela.llm.wordhash import mix
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string"
@@ -58,8 +61,12 @@ def test_tokens_equal_a_known_encoder_and_decode_again(spark):
     chance = random.Random(1)
     parts = ["'s", "'re", "'", " ", "  ", "\n", "\t", "é", "12", "²", "!", "中", "the", "Word", "\r\n", "😀", "́"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(3000)] + ["aab" * 3000]
-    rows = bpe.decode(bpe.encode(frame(spark, texts), tokenizer), tokenizer).where("doc_id is not null").collect()
+    documents = frame(spark, texts)
+    rows = bpe.decode(bpe.encode(documents, tokenizer), tokenizer).where("doc_id is not null").collect()
     assert all(row.ids == known.encode_ordinary(row.text or "") and bytes(row.data) == (row.text or "").encode() for row in rows)
+    assert sorted(rows, key=str) == sorted(bpe.encode_and_decode(documents, tokenizer).where("doc_id is not null").collect(), key=str)
+    replaced = bpe.encode_and_decode(documents, tokenizer, data="text").where("doc_id is not null").collect()
+    assert sorted((row.ids, row.text) for row in replaced) == sorted((row.ids, row.data) for row in rows)
 
 
 def test_mixture_meets_its_targets(spark):
@@ -80,6 +87,56 @@ def test_mixture_meets_its_targets(spark):
     assert sum(len(row.text.split()) for row in mixed.collect()) == sum(row.taken for row in rows)
 
 
+def test_targets_equal_sharing_in_turns(spark):
+    chance = random.Random(8)
+    for _ in range(4):
+        sizes = {name: chance.choice([0, 1, 5, 40, 3000]) for name in chance.sample(["A", "a", "b", "ä", "z", "é", None], 5)}
+        sized = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        names = sorted(sizes, key=lambda x: (x is None, x or ""))
+        weights = {name: (3, 1, 2)[n % 3] for n, name in enumerate(names)}
+        # Share by weight, fill those that get too much, and share what is left among the others.
+        targets, left = {}, 1.5 * sum(sizes.values())
+        while True:
+            still = [name for name in names if name not in targets]
+            share = {name: left * weights[name] / sum(weights[x] for x in still) for name in still}
+            full = [name for name in still if share[name] > 2 * sizes[name]]
+            if not full:
+                break
+            targets |= {name: 2.0 * sizes[name] for name in full}
+            left -= sum(2.0 * sizes[name] for name in full)
+        found = {row.source: row.target for row in mixture.source_targets(sized).collect()}
+        assert found == pytest.approx(targets | share)
+
+
+def test_languages_equal_plain_rank_distances(spark):
+    def runs(text: str) -> list[str]:
+        """One to three characters of the text, "." for all that is no letter: letters, letters with a word end, and letters around one."""
+        marked = "".join(c.lower() if c.isalpha() else "." for c in text)
+        found = [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)]
+        return [x for x in found if x.strip(".") and (len(x) < 3 or x[1] != "." and x[::2] != "..")]
+
+    def code(run: str) -> int:
+        """Equal frequencies are ranked by this number."""
+        value = 0
+        for c in run:
+            value = value << 21 | (0 if c == "." else ord(c))
+        return int(mix(np.array([(value | (1 << 62 if len(run) == 2 else 0)) % 2**64], dtype=np.uint64))[0]) % 2**32
+
+    def ranks(counts: Counter) -> dict[str, int]:
+        return {run: n for n, run in enumerate(sorted(counts, key=lambda x: (-counts[x], code(x)))[: language.PROFILE_LENGTH])}
+
+    chance = random.Random(10)
+    words = {lang: ["".join(chance.choices(letters, k=chance.randint(1, 8))) for _ in range(60)] for lang, letters in {"aa": "abcdeéfgh", "bb": "efghijklñ", "cc": "acegikmo"}.items()}
+    rows = [(n, chance.choice([" ", ", ", "-"]).join(chance.choices(words[lang], k=chance.randint(1, 40))).title(), lang) for n, lang in enumerate(list(words) * 20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = {lang: ranks(Counter(run for _, text, own in rows if own == lang for run in runs(text))) for lang in words}
+    for row in language.identify(documents.drop("lang"), language.learn_profiles(documents)).collect():
+        own = ranks(Counter(runs(rows[row.doc_id][1])))
+        most = language.PROFILE_LENGTH
+        away = {lang: sum(min(abs(known[run] - n), most) if run in known else most for run, n in own.items()) for lang, known in profiles.items()}
+        assert away[row.lang_pred] == min(away.values()) and row.score == pytest.approx(1 - min(away.values()) / (most * len(own)))
+
+
 def test_languages_of_unseen_texts(spark):
     own = {"en": "the cat and this house with that thing", "de": "und der Hund ist nicht für das Haus", "fr": "le chat est dans la maison avec nous"}
     chance = random.Random(3)
