@@ -59,15 +59,27 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of SKETCH_BITS groups of hashes, whether the set has an odd number of them; packed into integers.
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """For each of so many groups of hashes, whether the set has an odd number of them; packed into integers.
 
     One element more or less flips one bit, so two sets differ in at least as many elements as sketches do in bits.
     """
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _long_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """A sketch of two to four bits an element, for sets so large that SKETCH_BITS tell little about them."""
+    bits = 1 << (2 * len(shingles) - 1).bit_length()
+    return _sketch(shingles, bits) if bits > SKETCH_BITS else None
+
+
+def _bits_apart(x: Column, y: Column) -> Column:
+    """In how many bits two sketches of the same length differ."""
+    bits = F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(bits, F.lit(0), lambda total, one: total + one)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -76,7 +88,7 @@ def _measure(words: int):
     """Rows that describe one document's set, and rows with counts of shingles that repeat."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-         ("sketch", pa.list_(pa.int64())), ("light", pa.list_(pa.int64())), ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
+         ("sketch", pa.list_(pa.int64())), ("long_sketch", pa.list_(pa.int64())), ("light", pa.list_(pa.int64())), ("common", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))]
     )
 
     def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -89,11 +101,12 @@ def _measure(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, seen, held = [], set(), 0
         for part in (part for batch in batches for part in slices(batch)):
-            sizes, ids, sketches, light = [], [], [], []
+            sizes, ids, sketches, longer, light = [], [], [], [], []
             for shingles in shingle_sets(part.column("text"), words):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
                 sketches.append(_sketch(shingles) if len(shingles) else None)
+                longer.append(_long_sketch(shingles) if len(shingles) else None)
                 light.append(_signed(shingles) if 0 < len(shingles) <= LIGHT_LIMIT else None)
                 if len(shingles) and ids[-1] not in seen:
                     seen.add(ids[-1])
@@ -102,7 +115,7 @@ def _measure(words: int):
             none = [None] * len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash")]
-                + [pa.array(x, f.type) for x, f in zip([sizes, ids, sketches, light, none, none], list(schema)[2:])],
+                + [pa.array(x, f.type) for x, f in zip([sizes, ids, sketches, longer, light, none, none], list(schema)[2:])],
                 schema=schema,
             )
             if held > COUNTED_TOGETHER:
@@ -190,13 +203,33 @@ def _whole_sets(words: int):
     return run
 
 
+def _near_by_long_sketches(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets without those whose long sketches show too many differences.
+
+    The longer of two sketches is folded once to the length of the other; pairs without two comparable sketches stay.
+    """
+    long = sets.where("long_sketch is not null").select("set_id", "n_shingles", "long_sketch").dropDuplicates(["set_id"])
+    x, y = F.col("x"), F.col("y")
+    length = F.least(F.size(x), F.size(y))
+
+    def folded(sketch: Column) -> Column:
+        halves = F.slice(sketch, 1, length), F.slice(sketch, length + 1, length)
+        return F.when(F.size(sketch) > length, F.zip_with(*halves, lambda a, b: a.bitwiseXOR(b))).otherwise(sketch)
+
+    comparable = F.greatest(F.size(x), F.size(y)) <= 2 * length
+    apart = F.when(comparable, (100 + percent) * _bits_apart(folded(x), folded(y)) > (100 - percent) * (F.col("m") + F.col("n")))
+    both = pairs.join(long.toDF("a", "m", "x"), "a", "left").join(long.toDF("b", "n", "y"), "b", "left")
+    return both.where(~F.coalesce(apart, F.lit(False))).select("a", "b")
+
+
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets that reach the similarity. Only the texts of these sets are hashed again."""
-    pairs = saved(pairs)
+    pairs = saved(_near_by_long_sketches(sets, pairs, percent))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     wanted = small_side(saved(wanted.toDF("wanted_id")))
-    whole = saved(
+    # Not saved: the shuffle that drops repeated sets also serves both joins.
+    whole = (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
         .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
     )
@@ -246,12 +279,10 @@ def grouped_sets(documents: DataFrame, sets: DataFrame, counts: DataFrame, words
         # Behind the first element that a pair shares, both sets must still hold the rest of the overlap,
         # and their sketches must not show more differences than the similarity leaves.
         rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
-        bits = F.zip_with(a["sketch"], b["sketch"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        apart = F.aggregate(bits, F.lit(0), lambda total, one: total + one)
         return (
             (a["set_id"] != b["set_id"]) & (percent * F.greatest(a["size"], b["size"]) <= 100 * F.least(a["size"], b["size"]))
             & ((100 + percent) * rest >= percent * (a["size"] + b["size"]))
-            & ((100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"]))
+            & ((100 + percent) * _bits_apart(a["sketch"], b["sketch"]) <= (100 - percent) * (a["size"] + b["size"]))
         )
 
     entry = F.struct("set_id", "size", "place", "sketch")
@@ -280,7 +311,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     rows = saved(
         documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
             _measure(words),
-            "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>, light array<long>, common array<long>, times array<long>",
+            "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>, "
+            "long_sketch array<long>, light array<long>, common array<long>, times array<long>",
         )
     )
     sets = rows.where("n_shingles is not null").drop("common", "times")

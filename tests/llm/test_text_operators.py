@@ -217,3 +217,19 @@ def test_near_copies_without_id_are_one_group(spark):
     texts = [" ".join(words), " ".join(words[:99] + ["other"])]
     documents = spark.createDataFrame([(None, text, "en", "s", len(text), None) for text in texts] + [(1, "another text of its own", "en", "s", 23, None)], SCHEMA)
     assert set_join.one_per_group(documents).count() == 2
+
+
+def test_long_texts_link_exactly_at_the_threshold(spark):
+    """Pairs of texts that differ at their end, just within and just beyond the similarity, over several lengths of sketches."""
+    texts, linked = [], []
+    for base, length in enumerate([250, 259, 515, 600, 1027, 3000]):
+        own = [f"w{base}x{n}" for n in range(length)]
+        for shift in (-4, -2, 0, 40):
+            cut = length * 15 // 100 + shift
+            pair = [f"{shift} ".join(own) + " end", f"{shift} ".join(own[:-cut] + ["other"]) + " end"]
+            sets = [shingles(text, 4) for text in pair]
+            linked.append(100 * len(sets[0] & sets[1]) >= 85 * len(sets[0] | sets[1]))
+            texts += pair
+    found = {r.doc_id: r.component_id for r in set_join.similar_groups(frame(spark, texts), 4, 85).collect()}
+    assert [found[2 * n + 1] == 2 * n for n in range(len(linked))] == linked
+    assert 6 <= sum(linked) < len(linked)
