@@ -567,7 +567,7 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read_feed_stream(spark, data_dir, glob="quote_feed.parquet")
+    return feeds.read_table_stream(spark, tables.table_path(data_dir, "quote_feed"))
 
 
 def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

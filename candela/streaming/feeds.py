@@ -31,6 +31,14 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parqu
     return reader.parquet(landing_dir)
 
 
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the landed feed table at `path`, be it a single file or a folder of files.
+
+    A file stream takes a plain path for a folder. A pattern may name either, so the last letter is given as one.
+    """
+    return spark.readStream.schema(QUOTE_FEED).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _not_blank() -> F.Column:
     return ~is_blank_bar(F.col("Open"), F.col("High"), F.col("Low"), F.col("Close"), F.col("Volume"))
 

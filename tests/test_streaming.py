@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from candela import queries
 from candela.operators import quality
 from candela.plans import daily
 from candela.schema import QUOTE_FEED
@@ -162,3 +163,21 @@ def test_history_is_compacted_and_read_by_bucket(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "generation" in filters and "bucket" in filters
+
+
+def landed_tables(spark) -> str:
+    """A folder of landed tables whose feed is a folder of several files."""
+    base = landing(spark)
+    for index in range(len(FILES)):
+        spark.createDataFrame(FILES[index], QUOTE_FEED).coalesce(1).write.mode("append").parquet(f"{base}/quote_feed.parquet")
+    deliveries(spark).write.parquet(f"{base}/deliveries.parquet")
+    spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string").write.parquet(f"{base}/universe.parquet")
+    return base
+
+
+def test_refresh_on_arrival_reads_a_feed_of_several_files(spark):
+    base = landed_tables(spark)
+    landed = all_rows(spark).join(deliveries(spark), "delivery_id", "left")
+    universe = spark.read.parquet(f"{base}/universe.parquet")
+    want = sorted(daily.enrich(daily.daily_input(landed, universe), newest_delivery=True).collect())
+    assert want and sorted(queries.refresh_on_arrival(spark, base).collect()) == want
