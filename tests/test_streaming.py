@@ -181,3 +181,8 @@ def test_refresh_on_arrival_reads_a_feed_of_several_files(spark):
     universe = spark.read.parquet(f"{base}/universe.parquet")
     want = sorted(daily.enrich(daily.daily_input(landed, universe), newest_delivery=True).collect())
     assert want and sorted(queries.refresh_on_arrival(spark, base).collect()) == want
+
+
+def test_coverage_reads_a_feed_of_several_files(spark):
+    got = {r.ticker: tuple(r)[1:] for r in queries.streaming_coverage(spark, landed_tables(spark)).collect()}
+    assert got == {"A": (4, 0, 2, 3, 6), "B": (3, 1, 2, 1, 7)}
