@@ -186,3 +186,13 @@ def test_refresh_on_arrival_reads_a_feed_of_several_files(spark):
 def test_coverage_reads_a_feed_of_several_files(spark):
     got = {r.ticker: tuple(r)[1:] for r in queries.streaming_coverage(spark, landed_tables(spark)).collect()}
     assert got == {"A": (4, 0, 2, 3, 6), "B": (3, 1, 2, 1, 7)}
+
+
+def test_latest_close_reads_a_feed_of_one_or_several_files(spark):
+    base = landed_tables(spark)
+    want = {"A": (day(2), None), "B": (day(0), 20.0)}
+    assert {r.ticker: (r.last_date, r.close) for r in queries.streaming_latest_close(spark, base).collect()} == want
+    single = landing(spark)
+    all_rows(spark).toPandas().to_parquet(f"{single}/quote_feed.parquet", coerce_timestamps="us")
+    deliveries(spark).write.parquet(f"{single}/deliveries.parquet")
+    assert {r.ticker: (r.last_date, r.close) for r in queries.streaming_latest_close(spark, single).collect()} == want
