@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ def latest_rows(spark: SparkSession, path: str, schema: T.StructType = ENRICHED_
     A run is told by when its files were written, so a dataset must not have been copied since without keeping those times.
     """
     names = [name for name in schema.fieldNames() if name not in ("ticker", "Date")]
-    rows = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
+    rows = store.read_folders(spark, spark.read.schema(schema).option("pathGlobFilter", "*.parquet"), path)
     repeated = rows.groupBy("ticker", "Date").count().where("count > 1").select("ticker").distinct().checkpoint()
-    written = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_name"))
+    # One number, not a struct, so that Spark picks the rows with a hash aggregate. The name only tells apart files written at one time.
+    written = F.unix_micros(F.col("_metadata.file_modification_time")).cast("decimal(19,0)") * F.lit(decimal.Decimal(10**19))
+    written = (written + F.xxhash64("_metadata.file_name")).cast("decimal(38,0)")
     piled = join_small(rows.select("*", written.alias("_written")), repeated, "ticker", "left_semi")
-    kept = piled.groupBy("ticker", "Date").agg(F.max_by(F.struct(*names), "_written").alias("_row"))
-    return kept.select("ticker", "Date", "_row.*").select(*schema.fieldNames())
+    kept = piled.groupBy("ticker", "Date").agg(*(F.max_by(name, "_written").alias(name) for name in names))
+    return kept.select(*schema.fieldNames())
 
 
 def compact_dataset(spark: SparkSession, path: str, staging_path: str, schema: T.StructType = ENRICHED_BARS) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candela import queries
 from candela.operators import indicators, reports
 from candela.plans import daily, refresh
-from candela.schema import ENRICHED_BARS
+from candela.schema import CLEAN_BARS, ENRICHED_BARS
 from candela.sources import store, tables, versions
 from helpers import compare_rows, data_dir
 
@@ -243,3 +243,20 @@ def test_new_bars_at_the_end_are_added_and_changed_ones_recomputed(spark, monkey
         assert not compare_rows(versions.read_version(spark, path).toPandas(), want)
     changes = {(r.version, r.ticker): r.change for r in versions.read_log(spark, path).where("version between 1 and 2").collect()}
     assert changes == {(1, "A"): versions.ADDED, (2, "B"): versions.REPLACED, (2, "C"): versions.REPLACED}
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    path = os.path.join(fresh_dir(), "dataset")
+    tickers = 4 * spark.sparkContext.defaultParallelism + 40
+    rows = [(d(0), 1.0, 1.0, 1.0, 1.0, 1, f"T{n}") for n in range(tickers)]
+    store.publish_dataset(spark.createDataFrame(rows, CLEAN_BARS), path)
+    usual = spark.conf.get(store.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        bars = store.load_all(spark, path, CLEAN_BARS)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) < tickers
+    assert bars.count() == tickers and spark.conf.get(store.LISTING_TASKS) == usual
