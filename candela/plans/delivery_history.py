@@ -31,7 +31,7 @@ def build_history(rows_with_landing: DataFrame, path: str) -> str:
     """Store the typed, unfilled bars of all deliveries, one per ticker, Date and delivery: the last that it holds."""
     typed = quality.prepare_raw(rows_with_landing)
     rows = _latest(typed, ["ticker", "Date", "delivery_id"], ["landed_at", *VALUES])
-    versions.publish(rows_with_landing.sparkSession, rows.select(*HISTORY.fieldNames()), path)
+    versions.publish(rows_with_landing.sparkSession, rows.select(*HISTORY.fieldNames()), path, buckets=True)
     return path
 
 
@@ -45,8 +45,8 @@ def retract_deliveries(spark: SparkSession, deliveries: DataFrame, path: str) ->
     held = versions.read_version(spark, path, HISTORY)
     touched = join_small(held.select("ticker", "delivery_id"), faulty, "delivery_id", "left_semi").select("ticker").distinct().checkpoint()
     if not touched.isEmpty():
-        rows = join_small(join_small(held, touched, "ticker", "left_semi"), faulty, "delivery_id", "left_anti")
-        versions.replace_tickers(spark, rows.select(*HISTORY.fieldNames()), touched, path)
+        rows = join_small(versions.read_version(spark, path, HISTORY, tickers=touched), faulty, "delivery_id", "left_anti")
+        versions.replace_tickers(spark, rows.select(*HISTORY.fieldNames()), touched, path, buckets=True)
     return touched
 
 
