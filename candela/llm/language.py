@@ -6,6 +6,7 @@ a language. A text has the language whose ranks are the least out of place.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from candela.llm.samples import labelled_sample, remainder
 from candela.llm.wordhash import mix, slices, text_bytes
 
 PROFILE_LENGTH = 300
-# Profiles are learned from about this many texts of each language.
+# Unless told otherwise, profiles are learned from about this many texts of each language.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 # Short texts score less evenly, so beginnings of this many characters count for the least accepted score too.
@@ -94,8 +95,8 @@ class Profiles:
         return self.languages[best], 1.0 - float(distance[best]) / (PROFILE_LENGTH * len(own))
 
 
-def learn_profiles(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Profiles:
-    """Learn a profile for each value of `lang` from the whole texts of a bounded sample.
+def learn_profiles(labelled: DataFrame, per_language: int | None = TEXTS_PER_LANGUAGE) -> Profiles:
+    """Learn a profile for each value of `lang` from whole texts: about `per_language` of each, or all with None.
 
     `labelled` has doc_id, text and lang. Rows without text or language teach nothing.
     """
@@ -104,16 +105,21 @@ def learn_profiles(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
+            found = defaultdict(list)
             for lang, codes in zip(part.column("lang").to_pylist(), gram_codes(part.column("text"), shared.value)):
                 if len(codes):
-                    values, times = counted(codes)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(values), pa.string()), pa.array(values.astype(np.int64)), pa.array(times)],
-                        ["lang", "code", "times"],
-                    )
-
-    sample = labelled_sample(labelled.select("doc_id", "text", "lang"), "lang", per_language)
-    counts = sample.select("lang", "text").mapInArrow(count, "lang string, code long, times long")
+                    found[lang].append(codes)
+            for lang, several in found.items():
+                values, times = counted(np.concatenate(several))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(values), pa.string()), pa.array(values.astype(np.int64)), pa.array(times)],
+                    ["lang", "code", "times"],
+                )
+
+    texts = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    if per_language is not None:
+        texts = labelled_sample(texts, "lang", per_language)
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, code long, times long")
     order = Window.partitionBy("lang").orderBy(F.desc("times"), "code")
     top = (
         counts.groupBy("lang", "code").agg(F.sum("times").alias("times"))
@@ -148,12 +154,14 @@ def identify(documents: DataFrame, profiles: Profiles, language: str = "lang_pre
 
 
 def least_score(labelled: DataFrame) -> float:
-    """The least score of a text in a known language, from labelled texts that the profiles have not seen; 0 without any."""
+    """The least score of a text in a known language, from all labelled texts that the profiles have not seen; 0 without any.
+
+    One text in eight is kept from the profiles for this. Scores count to four decimals, so that few different ones are held.
+    """
     unseen = F.coalesce(remainder("doc_id", 8) == 5, F.lit(False))
-    profiles = learn_profiles(labelled.where(~unseen))
-    sample = labelled_sample(labelled.where(unseen).select("doc_id", "text", "lang"), "lang", TEXTS_PER_LANGUAGE)
-    texts = sample.where(F.col("lang").isin(profiles.languages)).select(F.explode(F.array("text", F.substring("text", 1, SHORT))).alias("text"))
-    usual = identify(texts, profiles).where(F.col("lang_pred") != UNKNOWN).agg(F.percentile("score", 0.01)).first()[0]
+    profiles = learn_profiles(labelled.where(~unseen), None)
+    texts = labelled.where(unseen & F.col("lang").isin(profiles.languages)).select(F.explode(F.array("text", F.substring("text", 1, SHORT))).alias("text"))
+    usual = identify(texts, profiles).where(F.col("lang_pred") != UNKNOWN).agg(F.percentile(F.round("score", 4), 0.01)).first()[0]
     return MARGIN * (usual or 0.0)
 
 

@@ -18,7 +18,7 @@ from candela.session import scratch_path
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit none of the corpus's languages."""
-    return language.in_known_language(docs, language.learn_profiles(docs), language.least_score(docs))
+    return language.in_known_language(docs, language.learn_profiles(docs, None), language.least_score(docs))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

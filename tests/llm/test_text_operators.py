@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -233,3 +234,18 @@ def test_long_texts_link_exactly_at_the_threshold(spark):
     found = {r.doc_id: r.component_id for r in set_join.similar_groups(frame(spark, texts), 4, 85).collect()}
     assert [found[2 * n + 1] == 2 * n for n in range(len(linked))] == linked
     assert 6 <= sum(linked) < len(linked)
+
+
+def test_least_language_score_comes_from_all_unseen_texts(spark, monkeypatch):
+    """Texts of random letters, made up for the test, fit their languages' profiles more or less well."""
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 2)
+    rng = np.random.default_rng(5)
+    letters = {"xa": list("abcdefgh "), "xb": list("mnopqrst ")}
+    rows = [(i, "".join(rng.choice(letters[lang], 20 + i % 90)), lang) for i in range(200) for lang in [("xa", "xb")[i % 2]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    unseen = [zlib.crc32(str(i).encode()) % 8 == 5 for i in range(200)]
+    profiles = language.learn_profiles(docs.where(~F.col("doc_id").isin([i for i in range(200) if unseen[i]])), None)
+    texts = [(text,) for (_, whole, _), new in zip(rows, unseen) if new for text in (whole, whole[: language.SHORT])]
+    scores = [r.score for r in language.identify(spark.createDataFrame(texts, "text string"), profiles).collect() if r.lang_pred != language.UNKNOWN]
+    assert len(scores) > 20
+    assert language.least_score(docs) == pytest.approx(language.MARGIN * np.percentile(np.round(scores, 4), 1))
