@@ -590,7 +590,7 @@ def streaming_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest close per ticker kept by a stream (run, then resumed)."""
     out, ck = scratch_path(spark, "latest_close"), scratch_path(spark, "latest_close_checkpoint")
     for _ in range(2):
-        feeds.streaming_latest_close(_stream(spark, data_dir), tables.deliveries(spark, data_dir), out, ck)
+        feeds.streaming_latest_close(spark, _stream(spark, data_dir), tables.deliveries(spark, data_dir), out, ck)
     return feeds.read_latest_close(spark, out)
 
 

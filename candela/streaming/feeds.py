@@ -4,7 +4,8 @@ Every job reads the landing folder with the feed's declared schema (no
 inference) and keeps its progress in a checkpoint, so a stopped job resumes
 where it stopped and no file is applied twice. Sinks are either Spark's
 exactly-once file sink or `foreachBatch` writes keyed by the batch id, which a
-replayed batch simply rewrites.
+replayed batch simply rewrites. Running results are kept in plain Parquet
+files, so they need no state store on the executors.
 """
 
 from __future__ import annotations
@@ -90,47 +91,34 @@ def read_ingested(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink_path)
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _changes_sink(path: str):
-    """Write the keys that a batch changed into the batch's own folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
-
-    return write
-
-
 def streaming_coverage(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Running per-ticker delivery counts, kept in Spark's state store.
+    """Running per-ticker delivery counts, kept as what each batch adds to them.
 
-    Two checkpointed streaming aggregations run over the same files: counts
-    per (ticker, delivery) and presence per (ticker, Date), which give the
-    distinct deliveries and bars without keeping sets per ticker. Each batch
-    writes only the keys it changed, in a folder of its own that a replay
-    rewrites; readers take the newest state of each key.
+    A batch writes its counts per (ticker, delivery) and its (ticker, Date)
+    pairs, which give the distinct deliveries and bars without keeping sets per
+    ticker. Both go to folders of the batch's own that a replay rewrites, so no
+    row counts twice. Readers add the batches up.
     """
-    rows = stream.where(F.col("ticker").isNotNull())
-    pairs = rows.groupBy("ticker", "delivery_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~_not_blank()).alias("blank_rows"),
-        F.max("seq").alias("last_seq"),
-    )
-    bars = rows.where(_not_blank() & F.col("Date").isNotNull()).groupBy("ticker", "Date").agg(F.count(F.lit(1)).alias("n"))
-    _run(pairs.writeStream.outputMode("update").foreachBatch(_changes_sink(f"{out_path}/pairs")), f"{checkpoint}/pairs")
-    _run(bars.writeStream.outputMode("update").foreachBatch(_changes_sink(f"{out_path}/bars")), f"{checkpoint}/bars")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ticker").isNotNull())
+        pairs = rows.groupBy("ticker", "delivery_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~_not_blank()).alias("blank_rows"),
+            F.max("seq").alias("last_seq"),
+        )
+        bars = rows.where(_not_blank() & F.col("Date").isNotNull()).select("ticker", "Date").distinct()
+        pairs.write.mode("overwrite").parquet(f"{out_path}/pairs/batch={batch_id}")
+        bars.write.mode("overwrite").parquet(f"{out_path}/bars/batch={batch_id}")
+
+    _run(stream.select(*TYPED_STREAM_COLUMNS).writeStream.foreachBatch(add), checkpoint)
 
 
 def read_coverage(spark: SparkSession, out_path: str) -> DataFrame:
-    """The coverage table from the state written by `streaming_coverage`."""
-    newest = [F.max_by(F.col(c), F.col("batch")).alias(c) for c in ("rows", "blank_rows", "last_seq")]
-    pairs = spark.read.parquet(f"{out_path}/pairs").groupBy("ticker", "delivery_id").agg(*newest)
+    """The coverage table from the counts written by `streaming_coverage`."""
+    pairs = spark.read.parquet(f"{out_path}/pairs").groupBy("ticker", "delivery_id").agg(
+        F.sum("rows").alias("rows"), F.sum("blank_rows").alias("blank_rows"), F.max("last_seq").alias("last_seq")
+    )
     bars = spark.read.parquet(f"{out_path}/bars").select("ticker", "Date").distinct()
     per = pairs.groupBy("ticker").agg(
         F.sum("rows").cast("bigint").alias("rows"),
@@ -144,30 +132,39 @@ def read_coverage(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def streaming_latest_close(stream: DataFrame, deliveries: DataFrame, out_path: str, checkpoint: str) -> None:
+def _latest_close(bars: DataFrame) -> DataFrame:
+    """Per ticker the greatest Date, and on it the close and the place (`order`) of the newest delivery."""
+    newest = bars.groupBy("ticker", "Date").agg(F.max_by("close", "order").alias("close"), F.max("order").alias("order"))
+    return newest.groupBy("ticker").agg(
+        F.max("Date").alias("Date"), F.max_by("close", "Date").alias("close"), F.max_by("order", "Date").alias("order")
+    )
+
+
+def streaming_latest_close(spark: SparkSession, stream: DataFrame, deliveries: DataFrame, out_path: str, checkpoint: str) -> None:
     """Each ticker's latest date and the close the newest delivery gives for it.
 
-    One stateful aggregation per ticker keeps the maximum of (Date, landing
-    order, seq, Close): the latest date first, and on that date the newest
-    delivery (NULL landing oldest, ties by larger seq). State is one row per
-    ticker.
+    The state is one row per ticker. Each batch merges its own rows into the
+    state that the batch before left (NULL landing oldest, ties by larger seq)
+    and writes the result to the other one of two folders, so a replayed batch
+    finds what it started from.
     """
-    rows = stream.where(F.col("ticker").isNotNull() & F.col("Date").isNotNull()).where(_not_blank())
-    rows = join_small(rows, deliveries.select("delivery_id", "landed_at"), "delivery_id", "left")
-    winner = F.struct(
-        F.col("Date"),
-        F.col("landed_at").isNotNull().alias("has_landed"),
-        F.col("landed_at"),
-        F.col("seq"),
-        nan_to_null(F.col("Close")).alias("close"),
-    )
-    latest = rows.groupBy("ticker").agg(F.max(winner).alias("w"))
-    _run(latest.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_path)), checkpoint)
+    landing = deliveries.select("delivery_id", "landed_at")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ticker").isNotNull() & F.col("Date").isNotNull()).where(_not_blank())
+        rows = join_small(rows, landing, "delivery_id", "left")
+        bars = rows.select("ticker", "Date", nan_to_null(F.col("Close")).alias("close"), quality.delivery_order().alias("order"))
+        if batch_id:
+            bars = bars.unionByName(spark.read.parquet(f"{out_path}/turn={(batch_id - 1) % 2}").select(*bars.columns))
+        _latest_close(bars).write.mode("overwrite").parquet(f"{out_path}/turn={batch_id % 2}")
+
+    _run(stream.select(*TYPED_STREAM_COLUMNS).writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_latest_close(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = spark.read.parquet(out_path)
-    return latest.select("ticker", F.col("w.Date").alias("last_date"), F.col("w.close").alias("close"))
+    """The state written by `streaming_latest_close`. The older of its two folders holds nothing newer, so both are merged."""
+    latest = _latest_close(spark.read.parquet(out_path))
+    return latest.select("ticker", F.col("Date").alias("last_date"), "close")
 
 
 def refresh_on_arrival(

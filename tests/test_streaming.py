@@ -88,14 +88,26 @@ def test_latest_close_resumes(spark):
     base = landing(spark)
     out, ck = f"{base}/out", f"{base}/ck"
     land(spark, f"{base}/landing", 0)
-    feeds.streaming_latest_close(read_stream_folder(spark, base), deliveries(spark), out, ck)
+    feeds.streaming_latest_close(spark, read_stream_folder(spark, base), deliveries(spark), out, ck)
     land(spark, f"{base}/landing", 1)
-    feeds.streaming_latest_close(read_stream_folder(spark, base), deliveries(spark), out, ck)
+    feeds.streaming_latest_close(spark, read_stream_folder(spark, base), deliveries(spark), out, ck)
     got = {r.ticker: (r.last_date, r.close) for r in feeds.read_latest_close(spark, out).collect()}
     # A's latest bar is day 2 with a NaN close; B's null-date row does not count.
     assert got == {"A": (day(2), None), "B": (day(0), 20.0)}
 
 
+def test_running_results_need_no_state_store(spark):
+    """Three batches; a state store would leave a folder named state in the checkpoint."""
+    base = landing(spark)
+    for batch in (FILES[0][:2], FILES[1], FILES[0][2:]):
+        spark.createDataFrame(batch, QUOTE_FEED).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        feeds.streaming_coverage(read_stream_folder(spark, base), f"{base}/coverage", f"{base}/ck1")
+        feeds.streaming_latest_close(spark, read_stream_folder(spark, base), deliveries(spark), f"{base}/latest", f"{base}/ck2")
+    assert {r.ticker: tuple(r)[1:] for r in feeds.read_coverage(spark, f"{base}/coverage").collect()} == {"A": (4, 0, 2, 3, 6), "B": (3, 1, 2, 1, 7)}
+    assert {r.ticker: (r.last_date, r.close) for r in feeds.read_latest_close(spark, f"{base}/latest").collect()} == {"A": (day(2), None), "B": (day(0), 20.0)}
+    assert not [name for _, folders, _ in os.walk(base) for name in folders if name == "state"]
+
+
 def test_refresh_on_arrival_equals_batch_with_newest_rule(spark):
     base = landing(spark)
     universe = spark.createDataFrame([("A", "broad"), ("B", "broad")], "ticker string, watchlist string")
