@@ -51,3 +51,11 @@ def test_a_missing_value_that_changes_its_column_is_a_change(spark):
     one = found.selectExpr("* except (sma_20, sma_50)", "1.0D sma_20", "null::double sma_50")
     other = found.selectExpr("* except (sma_20, sma_50)", "null::double sma_20", "1.0D sma_50")
     assert refresh._changed_tickers(one, other).count() == 1 and refresh._changed_tickers(one, one).count() == 0
+
+
+def test_bars_appended_twice_are_computed_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store, "publish_dataset", lambda df, path, mode: plans.append(plan(df)))
+    monkeypatch.setattr(store, "load_all", lambda spark, path: None)
+    queries.publish_append(spark, data_dir("sf0.001"))
+    assert len(plans) == 2 and not any("Window" in text for text in plans)
