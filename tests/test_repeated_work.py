@@ -59,3 +59,12 @@ def test_bars_appended_twice_are_computed_once(spark, monkeypatch):
     monkeypatch.setattr(store, "load_all", lambda spark, path: None)
     queries.publish_append(spark, data_dir("sf0.001"))
     assert len(plans) == 2 and not any("Window" in text for text in plans)
+
+
+def test_cross_alerts_compute_the_averages_only(spark, monkeypatch):
+    seen, events = [], refresh.signal_events
+    monkeypatch.setattr(refresh, "signal_events", lambda df: seen.append(plan(df)) or events(df))
+    path = f"{fresh_dir()}/store"
+    refresh.build_store(feed(spark, (1, 1, "A", 0, 10.0)), path)
+    refresh.cross_alerts(spark, feed(spark, (2, 2, "A", 1, 11.0)), path)
+    assert len(seen) == 2 and not any("stddev" in text or "product" in text for text in seen)
