@@ -68,3 +68,13 @@ def test_cross_alerts_compute_the_averages_only(spark, monkeypatch):
     refresh.build_store(feed(spark, (1, 1, "A", 0, 10.0)), path)
     refresh.cross_alerts(spark, feed(spark, (2, 2, "A", 1, 11.0)), path)
     assert len(seen) == 2 and not any("stddev" in text or "product" in text for text in seen)
+
+
+def test_the_replay_looks_up_no_more_levels_than_a_ticker_has_deliveries(spark, monkeypatch):
+    used, cover = [], refresh._dyadic_blocks
+    monkeypatch.setattr(refresh, "_dyadic_blocks", lambda start, end, levels: used.append(levels) or cover(start, end, levels))
+    rows = feed(spark, *((n, n, f"T{n}", 0, float(n)) for n in range(1, 300)), (300, 300, "T1", 0, 7.0))
+    deliveries = spark.createDataFrame([(n, d(n)) for n in range(1, 301)], "delivery_id bigint, landed_at timestamp_ntz")
+    found = {(r.delivery_id, r.ticker): (r.bars, r.close) for r in refresh.replay_deliveries(rows, deliveries).collect()}
+    assert used == [3]
+    assert len(found) == 300 and found[1, "T1"] == (1, 1.0) and found[300, "T1"] == (1, 7.0) and found[299, "T299"] == (1, 299.0)
