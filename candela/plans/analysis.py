@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.config import TRAILING_DAYS
 from candela.operators import reports
+from candela.session import checkpoint_root
 from candela.sources import store
 
 
@@ -25,7 +26,9 @@ def run_analysis(
     days: int = TRAILING_DAYS,
 ) -> dict[str, DataFrame]:
     """Latest values, active signals, rebased prices, one ticker's panel and return correlations."""
-    snapshot = reports.latest_snapshot(store.load_all(spark, dataset_path))
+    checkpoint_root(spark)
+    # One row per ticker, from which three reports follow; it is kept, so that they don't read all files again.
+    snapshot = reports.latest_snapshot(store.load_all(spark, dataset_path)).checkpoint()
     signals = reports.active_signals(snapshot)
     return {
         "latest_snapshot": snapshot,

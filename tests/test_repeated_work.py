@@ -78,3 +78,10 @@ def test_the_replay_looks_up_no_more_levels_than_a_ticker_has_deliveries(spark,
     found = {(r.delivery_id, r.ticker): (r.bars, r.close) for r in refresh.replay_deliveries(rows, deliveries).collect()}
     assert used == [3]
     assert len(found) == 300 and found[1, "T1"] == (1, 1.0) and found[300, "T1"] == (1, 7.0) and found[299, "T299"] == (1, 299.0)
+
+
+def test_reports_on_latest_values_read_the_dataset_once(spark):
+    path = f"{fresh_dir()}/dataset"
+    store.publish_dataset(queries.add_indicators(spark, data_dir("sf0.001")), path)
+    parts = analysis.run_analysis(spark, path, queries.PANEL_TICKER)
+    assert not any("parquet" in plan(parts[name]).lower() for name in ("latest_snapshot", "active_signals", "latest_signals_report"))
