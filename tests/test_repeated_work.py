@@ -85,3 +85,13 @@ def test_reports_on_latest_values_read_the_dataset_once(spark):
     store.publish_dataset(queries.add_indicators(spark, data_dir("sf0.001")), path)
     parts = analysis.run_analysis(spark, path, queries.PANEL_TICKER)
     assert not any("parquet" in plan(parts[name]).lower() for name in ("latest_snapshot", "active_signals", "latest_signals_report"))
+
+
+def test_tasks_move_their_own_folders_into_place(spark, monkeypatch):
+    options, option = {}, DataFrameWriter.option
+    monkeypatch.setattr(DataFrameWriter, "option", lambda self, key, value: options.update({key: value}) or option(self, key, value))
+    path = f"{fresh_dir()}/dataset"
+    bars = spark.createDataFrame([(d(0), 1.0, 1.0, 1.0, 1.0, 1, name) for name in "AB"], CLEAN_BARS)
+    store.publish_dataset(bars, path)
+    assert options["mapreduce.fileoutputcommitter.algorithm.version"] == 2
+    assert sorted(store.load_all(spark, path, CLEAN_BARS).collect()) == sorted(bars.collect())
