@@ -20,24 +20,28 @@ def repair_price_history(bars: DataFrame, threshold: float = JUMP_THRESHOLD) ->
     nearest whole number or one over it; `split_factor` is the product of the later ones, by which all prices are multiplied.
     A jump into a ticker's last run may still revert, so it changes nothing. Bars without a Date are left out.
     """
+    # Two orders are enough: forward in time, as after cleaning, then back. Every further one would hold the rows of a task once more.
     series = ticker_window()
     rows = bars.where(F.col("Date").isNotNull()).select(*BAR_COLUMNS, F.lag("Close").over(series).alias("_prev"))
     rows = rows.withColumns({"_starts": F.col("_prev").isNull() | (F.col("Close") != F.col("_prev")), "_jump": jumped(F.col("Close"), F.col("_prev"), threshold)})
+    starts = F.when(F.col("_starts"), F.struct("_prev", "_jump"))
+    rows = rows.withColumns({"_run": F.last(starts, ignorenulls=True).over(running()), "_number": F.count(starts).over(running())})
 
-    # Among rows that start a run, the neighbours are the runs before and after. This needs no shuffle beyond the one by ticker.
-    runs = Window.partitionBy("ticker", "_starts").orderBy("Date")
-    back = F.abs(safe_divide(F.lead("Close").over(runs), F.col("_prev")) - 1) <= threshold
-    rows = rows.withColumns({"_number": F.row_number().over(runs), "_reverts": F.col("_starts") & F.col("_jump") & F.coalesce(F.lead("_jump").over(runs) & back, F.lit(False))})
+    # A run's first row tells whether the run before it reverts.
+    rows = rows.withColumn("_before", F.lag("_run").over(series))
+    back = F.abs(safe_divide(F.col("Close"), F.col("_before._prev")) - 1) <= threshold
+    rows = rows.withColumn("_reverted", F.coalesce(F.col("_starts") & F.col("_jump") & F.col("_before._jump") & back, F.lit(False)))
     # Of runs in a row that revert, every second one is the way back from the spike before it.
-    before = F.max(F.when(~F.col("_reverts"), F.col("_number"))).over(runs.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_spike", F.col("_reverts") & ((F.col("_number") - before) % 2 == 1))
+    steady = F.max(F.when(F.col("_starts") & ~F.col("_reverted"), F.col("_number"))).over(running())
+    rows = rows.withColumn("_after_spike", F.col("_reverted") & ((F.col("_number") - steady) % 2 == 1))
 
-    run = F.last(F.when(F.col("_starts"), F.struct("_spike", "_prev")), ignorenulls=True).over(running())
-    rows = rows.withColumn("_run", run).withColumn("is_spike", F.col("_run._spike"))
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("Date"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_run = F.last(F.when(F.col("_starts"), F.col("_after_spike")), ignorenulls=True).over(later)
+    rows = rows.withColumn("is_spike", F.coalesce(next_run, F.lit(False)))
     rows = rows.withColumn("Close", F.when(F.col("is_spike"), F.col("_run._prev")).otherwise(F.col("Close")))
-    rows = rows.withColumn("_prev", F.lag("Close").over(series))
+    rows = rows.withColumn("_prev", F.lead("Close").over(backwards))
 
-    later = Window.partitionBy("ticker").orderBy(F.desc("Date")).rowsBetween(Window.unboundedPreceding, -1)
     confirmed = F.coalesce(F.max(F.col("Close") != F.col("_prev")).over(later), F.lit(False))
     move = safe_divide(F.col("Close"), F.col("_prev"))
     ratio = F.when(move > 1, F.floor(move + 0.5)).otherwise(1 / F.floor(safe_divide(F.lit(1.0), move) + 0.5))

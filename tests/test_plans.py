@@ -51,3 +51,11 @@ def test_stale_tickers_aggregate_without_sorting_histories(spark):
     # No fill windows: the feed is only combined map-side, first by bar, then by ticker.
     assert "Window" not in text and "Sort " not in text and "SortAggregate" not in text
     assert text.count("partial_min_by") >= 1 and text.count("partial_count") >= 1
+
+
+def test_repaired_prices_are_sorted_forward_and_back_only(spark):
+    """Each sort of a task keeps all rows of the task in memory again."""
+    text = plan(queries.repair_price_history(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Sort \[ticker", text)) == 2
+    text = plan(queries.market_breadth(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Sort \[ticker", text)) == 3
