@@ -60,9 +60,9 @@ def first_of_day(bars: DataFrame) -> DataFrame:
 
 
 def _daily_returns(repaired: DataFrame) -> DataFrame:
-    """ticker, day, Close and value, the return since the ticker's bar before; null without one or after a zero close."""
+    """ticker, Date, day, Close and value, the return since the ticker's bar before; null without one or after a zero close."""
     value = safe_divide(F.col("Close"), F.lag("Close").over(ticker_window())) - 1
-    return first_of_day(repaired).select("ticker", F.to_date("Date").alias("day"), "Close", value.alias("value"))
+    return first_of_day(repaired).select("ticker", "Date", F.to_date("Date").alias("day"), "Close", value.alias("value"))
 
 
 def risk_report(repaired: DataFrame, benchmark: str) -> DataFrame:
@@ -76,11 +76,9 @@ def risk_report(repaired: DataFrame, benchmark: str) -> DataFrame:
     index = _daily_returns(repaired.where(F.col("ticker") == benchmark)).select("day", F.col("value").alias("of_index"))
     rows = join_small(returns, index, "day", "left")
 
-    by_day = Window.partitionBy("ticker").orderBy("day")
-    peak = F.max("Close").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("peak", peak)
+    rows = rows.withColumn("peak", F.max("Close").over(running()))
     fall = F.when(F.col("peak") > 0, F.struct((F.col("Close") / F.col("peak") - 1).alias("depth"), "day", "peak"))
-    rows = rows.withColumn("fall", fall).withColumn("worst", F.min("fall").over(whole_series(order="day")))
+    rows = rows.withColumn("fall", fall).withColumn("worst", F.min("fall").over(whole_series()))
     fell = F.col("worst.depth") < 0
     both = F.when(F.col("value").isNotNull(), F.col("of_index"))
     return rows.groupBy("ticker").agg(

@@ -59,3 +59,6 @@ def test_repaired_prices_are_sorted_forward_and_back_only(spark):
     assert len(re.findall(r"Sort \[ticker", text)) == 2
     text = plan(queries.market_breadth(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Sort \[ticker", text)) == 3
+    # The benchmark's own returns are computed apart.
+    text = plan(queries.risk_report(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Sort \[ticker", text)) == 6
