@@ -63,8 +63,10 @@ def bar_versions(rows_with_landing: DataFrame) -> DataFrame:
     time is oldest, and of rows that landed together only the last counts. Nothing is filled; bars without a Date are left out.
     """
     typed = quality.prepare_raw(rows_with_landing.where(F.col("Date").isNotNull()))
-    rows = _latest(typed, ["ticker", "Date", "landed_at"], ["delivery_id", *VALUES])
-    order = Window.partitionBy("ticker", "Date").orderBy(F.col("landed_at").asc_nulls_first())
+    # Few rows of a bar land together, so an aggregation would keep nearly all of them in memory. One order serves all steps.
+    order = Window.partitionBy("ticker", "Date").orderBy(F.col("landed_at").asc_nulls_first(), "seq")
+    following = typed.withColumn("_next", F.lead(F.struct("landed_at")).over(order))
+    rows = following.where(F.col("_next").isNull() | ~F.col("_next.landed_at").eqNullSafe(F.col("landed_at")))
     values = F.struct(*VALUES)
     changed = rows.withColumn("_before", F.lag(values).over(order)).where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
     return changed.select(

@@ -62,3 +62,8 @@ def test_repaired_prices_are_sorted_forward_and_back_only(spark):
     # The benchmark's own returns are computed apart.
     text = plan(queries.risk_report(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Sort \[ticker", text)) == 6
+
+
+def test_bar_versions_shuffle_and_sort_the_feed_once(spark):
+    text = plan(queries.bar_versions(spark, data_dir("sf0.001")))
+    assert text.count("Exchange hashpartitioning") == text.count("Sort [") == 1 and "Aggregate" not in text
